@@ -1,4 +1,4 @@
-"""Array expressions for review text: tokenizing, stop-word removal, noun lemmas, term runs.
+"""Array expressions for review text: tokenizing, stop-word removal, noun lemmas, bigrams.
 
 All of them are higher-order SQL functions evaluated per row inside the JVM:
 no Python per row and no shuffle of tokens.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .columns import WHITESPACE_CHARS, WHITESPACE_CLASS
@@ -64,48 +64,24 @@ def _candidates(t: Column, exceptions: Mapping[str, str]) -> Column:
     return F.when(exc.isNotNull(), F.array(t, exc)).otherwise(rule_based)
 
 
-def with_lemmas(df: DataFrame, tokens: str, lemmas: Sequence[str], exceptions: Mapping[str, str],
-                out: str | None = None) -> DataFrame:
+def lemmatize(tokens: Column, lemmas: Sequence[str], exceptions: Mapping[str, str]) -> Column:
     """Replace each token by its shortest candidate base form found in the noun dictionary.
 
     Candidates are the token itself and then either its irregular base form
     or its suffix rewrites (in rule order); the shortest dictionary entry wins,
-    the earliest on equal length; with none the token is kept.  The candidate
-    lists are materialised as a column once, so nothing is evaluated twice.
+    the earliest on equal length; with none the token is kept.  The lambda
+    refers to nothing but its own token, so no outer array is re-evaluated
+    per element.
     """
     known = sorted(set(lemmas))
-    out = out or tokens
-    cands = F.transform(F.col(tokens),
-                        lambda t: F.filter(_candidates(t, exceptions), lambda c: c.isNotNull() & c.isin(known)))
 
-    def pick(found: Column, i: Column) -> Column:
-        best = F.aggregate(found, found[0], lambda acc, c: F.when(F.length(c) < F.length(acc), c).otherwise(acc))
-        return F.when(F.size(found) > 0, best).otherwise(F.col(tokens)[i])
+    def one(t: Column) -> Column:
+        found = F.filter(_candidates(t, exceptions), lambda c: c.isNotNull() & c.isin(known))
+        best = F.aggregate(found, F.lit(None).cast("string"),
+                           lambda acc, c: F.when(acc.isNull() | (F.length(c) < F.length(acc)), c).otherwise(acc))
+        return F.coalesce(best, t)
 
-    return (df.withColumn("_lemma_candidates", cands)
-            .withColumn(out, F.transform(F.col("_lemma_candidates"), pick))
-            .drop("_lemma_candidates"))
-
-
-def with_term_runs(df: DataFrame, tokens: str, out: str) -> DataFrame:
-    """Distinct terms of a token array with their counts, as ``array<struct<term, n>>``.
-
-    The array is sorted and run-length counted in place, so per-document term
-    frequencies need no shuffle.  Intermediate arrays are real columns, so
-    each is computed once per row.
-    """
-    s = F.col("_sorted")
-    starts = F.col("_starts")
-    return (df.withColumn("_sorted", F.array_sort(F.col(tokens)))
-            .withColumn("_starts", F.filter(
-                F.transform(s, lambda x, i: F.when(i == 0, i).when(x != s[i - 1], i).otherwise(F.lit(-1))),
-                lambda i: i >= 0))
-            .withColumn(out, F.transform(
-                starts,
-                lambda st, k: F.struct(
-                    s[st].alias("term"),
-                    (F.when(k + 1 < F.size(starts), starts[k + 1]).otherwise(F.size(s)) - st).cast("int").alias("n"))))
-            .drop("_sorted", "_starts"))
+    return F.transform(tokens, one)
 
 
 def bigrams(tokens: Column) -> Column:

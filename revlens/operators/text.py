@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import (NOUN_SUFFIX_RULES, bigrams, remove_stop_terms, tokenize, with_lemmas,
-                              with_term_runs)
+from ..functions.text import NOUN_SUFFIX_RULES, bigrams, lemmatize, remove_stop_terms, tokenize
 
 # Largest word list compiled into an expression; larger lists are joined instead.
 MAX_INLINE_TERMS = 20_000
@@ -55,8 +54,8 @@ def tokenize_reviews(df: DataFrame, text: str = "review_text", out: str = "token
 
 def clean_tokens(df: DataFrame, tokens: str, words: WordLists) -> DataFrame:
     """Stop terms and short tokens removed, then noun lemmas, order and repeats kept."""
-    out = df.withColumn(tokens, remove_stop_terms(F.col(tokens), words.stop_terms))
-    return with_lemmas(out, tokens, words.lemmas, words.exceptions)
+    kept = remove_stop_terms(F.col(tokens), words.stop_terms)
+    return df.withColumn(tokens, lemmatize(kept, words.lemmas, words.exceptions))
 
 
 def clean_tokens_joined(df: DataFrame, tokens: str, stop_terms: DataFrame, noun_lemmas: DataFrame,
@@ -118,12 +117,11 @@ def corpus_stats(corpus: DataFrame) -> DataFrame:
 def term_counts(corpus: DataFrame, group: str) -> DataFrame:
     """(group, term, n): occurrences of each term per group value.
 
-    Each document is first reduced to its distinct terms with counts, in place,
-    so the shuffle carries at most one row per (document, term).
+    Tokens are exploded and counted with a partial aggregation, so each
+    partition ships at most one row per (group, term) to the shuffle.
     """
-    runs = with_term_runs(corpus.where(F.col(group).isNotNull()).select(group, "tokens"), "tokens", "runs")
-    return (runs.select(group, F.explode("runs").alias("r"))
-            .groupBy(group, F.col("r.term").alias("term")).agg(F.sum("r.n").cast("long").alias("n")))
+    return (corpus.where(F.col(group).isNotNull()).select(group, F.explode("tokens").alias("term"))
+            .groupBy(group, "term").agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_terms(corpus: DataFrame, group: str = "sentiment_label", n: int = 20) -> DataFrame:
@@ -183,15 +181,16 @@ def build_vocabulary(corpus: DataFrame, max_features: int = 3000, min_df: int =
     """Terms in at least ``min_df`` and at most ``max_df`` of the documents, the
     ``max_features`` most frequent kept, indexed by ascending code point.
 
-    Per-document term runs are computed in place; one shuffle on the term
-    (with map-side combining) gives document and total counts.
+    Document frequency counts each document's distinct terms once; both
+    counts are partial aggregations keyed by term.  Only the top
+    ``max_features`` rows reach the final ordering.
     """
     n_docs = corpus.agg(F.count(F.lit(1)).alias("_N"))
-    runs = with_term_runs(corpus.select("tokens"), "tokens", "runs")
-    stats = (runs.select(F.explode("runs").alias("r"))
-             .groupBy(F.col("r.term").alias("term"))
-             .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("r.n").cast("long").alias("total_count")))
-    kept = (stats.crossJoin(F.broadcast(n_docs))
+    total = corpus.select(F.explode("tokens").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("total_count"))
+    docs = corpus.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("doc_freq"))
+    kept = (docs.join(total, "term").crossJoin(F.broadcast(n_docs))
             .where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.col("_N")))
             .drop("_N"))
     top = kept.orderBy(F.col("total_count").desc(), F.col("term")).limit(max_features)
@@ -199,13 +198,22 @@ def build_vocabulary(corpus: DataFrame, max_features: int = 3000, min_df: int =
                       .cast("int").alias("term_index"), "doc_freq", "total_count")
 
 
+def with_doc_id(corpus: DataFrame, column: str = "doc_id") -> DataFrame:
+    """A row identifier for a stored corpus (repeated review lines are separate documents)."""
+    return corpus if column in corpus.columns else corpus.withColumn(column, F.monotonically_increasing_id())
+
+
 def doc_term_counts(corpus: DataFrame, vocabulary: DataFrame, keys=("source_file", "row_index")) -> DataFrame:
     """The sparse document-term matrix in long form: (keys..., term, term_index, n > 0).
 
-    Counting happens inside each row; the vocabulary is bounded by its
-    ``max_features`` and is joined by broadcast, so the corpus is not shuffled.
+    Tokens are exploded per document and counted by (document, term); all of
+    a document's tokens sit in one partition, so the partial aggregation
+    already yields final counts before the shuffle.  The vocabulary is
+    bounded by its ``max_features`` and joined by broadcast.
     """
-    runs = with_term_runs(corpus.select(*keys, "tokens"), "tokens", "runs")
-    long = runs.select(*keys, F.explode("runs").alias("r")).select(*keys, "r.term", "r.n")
-    return long.join(F.broadcast(vocabulary.select("term", "term_index")), "term").select(
-        *keys, "term", "term_index", F.col("n").cast("int"))
+    docs = with_doc_id(corpus)
+    long = docs.select("doc_id", *keys, F.explode("tokens").alias("term"))
+    vocab = F.broadcast(vocabulary.select("term", "term_index"))
+    counted = long.join(vocab, "term").groupBy("doc_id", *keys, "term", "term_index").agg(
+        F.count(F.lit(1)).cast("int").alias("n"))
+    return counted.select(*keys, "term", "term_index", "n")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import lemmatize
 from ..functions.text import remove_stop_terms as drop_stops
-from ..functions.text import with_lemmas
 from ..operators import text as X
 from ..operators import topics as L
 from ..sources.tables import output_path
@@ -48,8 +48,8 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens replaced by their noun base forms."""
     words = _bounded_lists(spark, data_dir)
     tokens = tokenize_reviews(spark, data_dir)
-    kept = tokens.withColumn("tokens", drop_stops(F.col("tokens"), words.stop_terms))
-    return with_lemmas(kept, "tokens", words.lemmas, words.exceptions)
+    kept = drop_stops(F.col("tokens"), words.stop_terms)
+    return tokens.withColumn("tokens", lemmatize(kept, words.lemmas, words.exceptions))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,19 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_corpus(df: DataFrame, path: str) -> DataFrame:
-    """Write the corpus and read it back, so later jobs start from the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the corpus (with a document id) and read it back, so later jobs start from the stored table."""
+    X.with_doc_id(df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def stored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the corpus; the stored table (with its document id) is returned."""
+    return store_corpus(corpus(spark, data_dir), output_path(spark, "review_corpus"))
+
+
 def review_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review with text into lemmatised tokens and store the corpus table."""
-    return store_corpus(corpus(spark, data_dir), output_path(spark, "review_corpus"))
+    return stored_corpus(spark, data_dir).select(*CORPUS_COLUMNS)
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +90,17 @@ def term_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic model's vocabulary with document and total counts."""
-    return X.build_vocabulary(corpus(spark, data_dir))
+    return X.build_vocabulary(stored_corpus(spark, data_dir))
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of vocabulary terms per cleaned review (long form)."""
-    c = review_corpus_build(spark, data_dir)
+    c = stored_corpus(spark, data_dir)
     return X.doc_term_counts(c, X.build_vocabulary(c))
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    c = review_corpus_build(spark, data_dir)
+    c = stored_corpus(spark, data_dir)
     model = L.fit_topic_model(c, k=5, passes=15, seed=42)
     return c, model
 
