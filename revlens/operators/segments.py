@@ -7,6 +7,7 @@ the rows are scored on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -40,15 +41,30 @@ def _assemble(df: DataFrame, zcols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(zcols), outputCol="features").transform(df)
 
 
-def best_kmeans(features: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 50) -> KMeansModel:
-    """The k-means fit with the lowest within-cluster sum of squares among ``n_init`` seeds."""
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="features",
-                       predictionCol="_cluster").fit(features)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
+def _fit_all(features: DataFrame, runs: Sequence[tuple[int, int]], max_iter: int,
+             parallelism: int) -> list[KMeansModel]:
+    """Fit one k-means model per (k, seed); fits run as concurrent Spark jobs."""
+    def fit(run):
+        k, seed = run
+        return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                      predictionCol="_cluster").fit(features)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(runs)))) as pool:
+        return list(pool.map(fit, runs))
+
+
+def _best(models: Sequence[KMeansModel]) -> KMeansModel:
+    return min(models, key=lambda m: m.summary.trainingCost)
+
+
+def best_kmeans(features: DataFrame, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 50,
+                parallelism: int = 8) -> KMeansModel:
+    """The k-means fit with the lowest within-cluster sum of squares among ``n_init`` seeds.
+
+    Spark's k-means has no restart parameter; the restarts are independent
+    fits on the same persisted features, submitted concurrently.
+    """
+    return _best(_fit_all(features, [(k, seed + i) for i in range(n_init)], max_iter, parallelism))
 
 
 def kmeans_segments(z: DataFrame, zcols: Sequence[str], k: int = 3, n_init: int = 10, seed: int = 42,
@@ -68,10 +84,13 @@ def kmeans_segments(z: DataFrame, zcols: Sequence[str], k: int = 3, n_init: int
 
 
 def elbow_curve(z: DataFrame, zcols: Sequence[str], ks: Sequence[int] = range(2, 10), n_init: int = 10,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Within-cluster sum of squares of the best fit for each k."""
     feats = _assemble(z, zcols).persist()
-    rows = [(int(k), float(best_kmeans(feats, k, n_init, seed).summary.trainingCost)) for k in ks]
+    ks = list(ks)
+    models = _fit_all(feats, [(k, seed + i) for k in ks for i in range(n_init)], 50, parallelism)
+    rows = [(int(k), float(_best(models[j * n_init:(j + 1) * n_init]).summary.trainingCost))
+            for j, k in enumerate(ks)]
     feats.unpersist()
     return z.sparkSession.createDataFrame(rows, "k int, inertia double")
 
