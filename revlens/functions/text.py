@@ -75,11 +75,23 @@ def lemmatize(tokens: Column, lemmas: Sequence[str], exceptions: Mapping[str, st
     """
     known = sorted(set(lemmas))
 
+    # Only a token with a rewritable ending or an irregular form can change:
+    # every other token's only candidate is itself.
+    endings = sorted({suf[-1] for suf, _ in NOUN_SUFFIX_RULES if suf.endswith("s")})
+    others = sorted({suf for suf, _ in NOUN_SUFFIX_RULES if not suf.endswith("s")})
+    forms = sorted(exceptions)
+
+    def may_change(t: Column) -> Column:
+        cond = F.lit(False)
+        for e in endings + others:
+            cond = cond | t.endswith(e)
+        return cond | t.isin(forms) if forms else cond
+
     def one(t: Column) -> Column:
         found = F.filter(_candidates(t, exceptions), lambda c: c.isNotNull() & c.isin(known))
         best = F.aggregate(found, F.lit(None).cast("string"),
                            lambda acc, c: F.when(acc.isNull() | (F.length(c) < F.length(acc)), c).otherwise(acc))
-        return F.coalesce(best, t)
+        return F.when(may_change(t), F.coalesce(best, t)).otherwise(t)
 
     return F.transform(tokens, one)
 
