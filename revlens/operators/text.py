@@ -47,9 +47,18 @@ def load_word_lists(stop_terms: DataFrame, noun_lemmas: DataFrame, noun_exceptio
     return WordLists(tuple(r["term"] for r in stops), tuple(r["lemma"] for r in lemmas), exceptions)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy text work when the input has fewer
+    partitions than the cluster has task slots (a large input keeps its own splits)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots * 2)
+
+
 def tokenize_reviews(df: DataFrame, text: str = "review_text", out: str = "tokens") -> DataFrame:
     """Rows with non-null text get lower-case alphabetic tokens."""
-    return df.where(F.col(text).isNotNull()).withColumn(out, tokenize(F.col(text)))
+    return spread(df.where(F.col(text).isNotNull())).withColumn(out, tokenize(F.col(text)))
 
 
 def clean_tokens(df: DataFrame, tokens: str, words: WordLists) -> DataFrame:
