@@ -92,6 +92,17 @@ def segment_metrics(enriched: DataFrame, products: DataFrame, min_reviews: int =
     return metrics.join(flags, on="product_id", how="left")
 
 
+def price_bucket(price) -> F.Column:
+    """A coarse logarithmic price band (about 40 bands up to $1,000), monotone in price.
+
+    Requests are expanded to every band up to their budget and candidates
+    carry their own band, so the request join is keyed by (segment, band):
+    a segment with a third of all products is still spread over many keys.
+    """
+    p = F.col(price) if isinstance(price, str) else price
+    return F.floor(F.log2(F.lit(1.0) + F.greatest(p, F.lit(0.0))) * F.lit(4.0)).cast("int")
+
+
 def recommend_batch(enriched: DataFrame, products: DataFrame, requests: DataFrame,
                     min_reviews: int = 3) -> DataFrame:
     """Answer every request with its ranked product list (weighted rule).
@@ -104,13 +115,16 @@ def recommend_batch(enriched: DataFrame, products: DataFrame, requests: DataFram
     count over its remaining candidates (null score when M is 0 or null).
 
     The requests table is small relative to reviews; Spark broadcasts it when
-    its size allows, otherwise joins by segment with adaptive skew handling.
+    its size allows, otherwise joins on (segment, price band), which spreads a
+    large segment over many partitions.
     """
-    cands = segment_metrics(enriched, products, min_reviews)
+    cands = segment_metrics(enriched, products, min_reviews).withColumn("_bucket", price_bucket("price_usd"))
     req = requests.select(
         "request_id", F.lower(F.col("skin_type")).alias("_req_segment"), "budget", "category",
-        "min_rating", "top_n", "only_recommended", "exclude_out_of_stock", "exclusive_only")
+        "min_rating", "top_n", "only_recommended", "exclude_out_of_stock", "exclusive_only",
+        F.explode(F.sequence(F.lit(0), price_bucket("budget"))).alias("_req_bucket"))
     cond = ((cands["_segment"] == req["_req_segment"])
+            & (cands["_bucket"] == req["_req_bucket"])
             & (cands["price_usd"] <= req["budget"])
             & ((req["category"] == F.lit("All")) | (cands["primary_category"] == req["category"]))
             & (cands["avg_rating"] >= req["min_rating"])
