@@ -137,4 +137,11 @@ def topic_model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model, reload it and score every cleaned review without refitting."""
     c, model = _fitted(spark, data_dir)
     path = L.store_topic_model(model, output_path(spark, "topic_model"))
-    return L.score_topics(L.load_topic_model(path), c)
+    return L.score_topics(L.load_topic_model(path), c).drop("doc_id")
+
+
+def topic_share_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sentiment label: documents per dominant topic, their share and mean topic weight."""
+    c, model = _fitted(spark, data_dir)
+    return L.topic_share_by_group(L.score_topics(model, c), c, "sentiment_label").select(
+        "sentiment_label", F.col("dominant_topic").alias("topic"), "n_docs", "share", "mean_weight")

@@ -127,3 +127,26 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert {k: v["review_text"] for k, v in back.items()} == expected
     assert all(v["price_usd"] == 10.25 and v["rating"] == 5 for v in back.values())
     assert back[1]["source_file"] == "reviews_0001.csv"
+
+
+def test_topic_model_finds_planted_topics_and_shares(spark):
+    from revlens.operators import topics as L
+    import random
+    rnd = random.Random(3)
+    vocabularies = [["alpha%d" % i for i in range(8)], ["beta%d" % i for i in range(8)], ["gamma%d" % i for i in range(8)]]
+    rows = []
+    for d in range(240):
+        topic = d % 3
+        words = [rnd.choice(vocabularies[topic]) for _ in range(30)]
+        rows.append(("s", d, ["Positive", "Negative"][d % 2], words))
+    corpus = spark.createDataFrame(rows, "source_file string, row_index long, sentiment_label string, tokens array<string>")
+    model = L.fit_topic_model(corpus, k=3, passes=30, seed=1, min_df=1)
+    tops = {}
+    for r in L.topic_terms(model, spark, 5).collect():
+        tops.setdefault(r["topic"], set()).add(r["term"][:4])
+    assert all(len(prefixes) == 1 for prefixes in tops.values())
+    assert {p for v in tops.values() for p in v} == {"alph", "beta", "gamm"}
+    weights = L.topic_term_weights(model, spark, 10).groupBy("topic").sum("weight").collect()
+    assert all(abs(r[1] - 1.0) < 1e-9 for r in weights)
+    shares = L.topic_share_by_group(L.score_topics(model, corpus), corpus).groupBy("sentiment_label").sum("share").collect()
+    assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
