@@ -73,10 +73,13 @@ def clean_tokens_joined(df: DataFrame, tokens: str, stop_terms: DataFrame, noun_
 
     Tokens are exploded with their positions; stop terms are removed by an
     anti join; each distinct surviving token gets its lemma from a
-    candidate-to-dictionary join; rows are rebuilt in token order.
+    candidate-to-dictionary join; rows are rebuilt in token order and joined
+    back to their rows by a content fingerprint (stable under recomputation).
     """
-    keyed = df.withColumn("_doc", F.monotonically_increasing_id())
-    exploded = (keyed.select("_doc", F.posexplode(tokens).alias("_pos", "_tok"))
+    # A content fingerprint identifies a row; identical rows share it and get the same tokens back.
+    keyed = df.withColumn("_doc", F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    exploded = (keyed.select("_doc", tokens).dropDuplicates(["_doc"])
+                .select("_doc", F.posexplode(tokens).alias("_pos", "_tok"))
                 .where(F.length("_tok") >= min_len)
                 .join(stop_terms.select(F.col("term").alias("_tok")).distinct(), "_tok", "left_anti"))
     distinct_tokens = exploded.select("_tok").distinct()
