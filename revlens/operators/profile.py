@@ -112,6 +112,30 @@ def frequency_tables(df: DataFrame, variables: Sequence[str], zero_fill: dict |
     return share_of_total(counts, "n", ["variable"])
 
 
+def preview_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first n rows in the given order (a top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def top_k_rows(df: DataFrame, by: Sequence[str], k: int | None = 10, ascending: bool = False,
+               tie_break: Sequence[str] = ()) -> DataFrame:
+    """Rows sorted on one or more columns with missing values last, optionally cut to k."""
+    order = [(F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last()) for c in by]
+    out = df.orderBy(*order, *[F.col(c).asc_nulls_last() for c in tie_break])
+    return out.limit(k) if k is not None else out
+
+
+def running_total(df: DataFrame, column: str, order_by: str, out: str = "cumulative") -> DataFrame:
+    """Cumulative sum in ``order_by`` order; meant for small, already aggregated tables."""
+    w = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(out, F.sum(column).over(w))
+
+
+def in_thousands(c: str, digits: int = 1) -> Column:
+    """A count shown in thousands, rounded half-to-even."""
+    return round_half_even(F.col(c) / 1000.0, digits)
+
+
 def top_k_values(df: DataFrame, column: str, k: int, exclude: str | None = None) -> DataFrame:
     """The k most frequent non-null values of a column with their counts."""
     base = df.where(F.col(column).isNotNull())

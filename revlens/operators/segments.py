@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cleaning import complete_cases
+from .profile import running_total
 
 FEATURES = ("rating", "price_usd", "loves_count")
 Z_NAMES = {"rating": "z_rating", "price_usd": "z_price", "loves_count": "z_loves"}
@@ -142,9 +143,6 @@ def pca_variance(z: DataFrame, zcols: Sequence[str], threshold: float = 0.95) ->
     """Explained-variance ratio of every component, its running total and the threshold flag."""
     vals, _ = principal_components(z, zcols)
     total = float(vals.sum())
-    ratios = [float(v) / total if total > 0 else 0.0 for v in vals]
-    rows, run = [], 0.0
-    for i, r in enumerate(ratios):
-        run += r
-        rows.append((i + 1, r, run, run >= threshold))
-    return z.sparkSession.createDataFrame(rows, "component int, ratio double, cumulative double, reaches_threshold boolean")
+    ratios = [(i + 1, float(v) / total if total > 0 else 0.0) for i, v in enumerate(vals)]
+    df = running_total(z.sparkSession.createDataFrame(ratios, "component int, ratio double"), "ratio", "component")
+    return df.withColumn("reaches_threshold", F.col("cumulative") >= F.lit(threshold))

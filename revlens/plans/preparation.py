@@ -11,7 +11,7 @@ from .. import presets as P
 from ..functions.columns import clip, cut, parse_submission_time, sentiment_rule
 from ..operators import cleaning as C
 from ..operators.prepare import (first_listing, join_all_listings, prepare_reviews_full as full_pipeline)
-from ..operators.profile import missing_summary
+from ..operators.profile import missing_summary, preview_rows
 from ..sources.tables import output_path
 from . import catalog
 
@@ -130,7 +130,7 @@ def product_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five review lines of the export (by shard, then row index)."""
-    df = catalog.reviews(spark, data_dir)
-    return (df.orderBy("source_file", "row_index")
-            .select("source_file", "row_index", "author_id", "rating", "is_recommended", "submission_time",
-                    "review_text", "skin_type", "product_id", "price_usd").limit(5))
+    df = catalog.reviews(spark, data_dir).select(
+        "source_file", "row_index", "author_id", "rating", "is_recommended", "submission_time", "review_text",
+        "skin_type", "product_id", "price_usd")
+    return preview_rows(df, ["source_file", "row_index"], 5)

@@ -150,3 +150,13 @@ def test_topic_model_finds_planted_topics_and_shares(spark):
     assert all(abs(r[1] - 1.0) < 1e-9 for r in weights)
     shares = L.topic_share_by_group(L.score_topics(model, corpus), corpus).groupBy("sentiment_label").sum("share").collect()
     assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
+
+
+def test_csv_export_title_cased_headers(spark):
+    enriched, products = planted(spark)
+    recs = R.recommend_weighted(enriched, products, "dry", 50.0)
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"export-{uuid.uuid4().hex}")
+    csv_io.csv_export(recs, path, ["rank", "product_name", "price_usd", "rec_rate"])
+    back = spark.read.option("header", "true").csv(path)
+    assert back.columns == ["Rank", "Product Name", "Price Usd", "Rec Rate"]
+    assert sorted(r["Rec Rate"] for r in back.collect()) == ["100.0", "66.7"]
