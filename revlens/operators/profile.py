@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import cut, is_number, round_half_even
 
 
-def _stack(df: DataFrame, items: Sequence[tuple[str, str]], names: str) -> DataFrame:
-    """Unpivot ``(label, expression)`` pairs of a one-row frame into rows."""
-    body = ", ".join(f"'{label}', {expr}" for label, expr in items)
-    return df.selectExpr(f"stack({len(items)}, {body}) AS ({names})")
-
-
 def overview_kpis(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Catalogue rows, review rows, distinct brands and mean catalogue rating (one row)."""
     p = products.agg(F.count(F.lit(1)).alias("n_products"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import NOUN_SUFFIX_RULES, bigrams, lemmatize, remove_stop_terms, tokenize
+from ..functions.text import NOUN_SUFFIX_RULES, bigrams, explode_tokens, lemmatize, remove_stop_terms, tokenize
 
 # Largest word list compiled into an expression; larger lists are joined instead.
 MAX_INLINE_TERMS = 20_000
@@ -122,7 +122,7 @@ def corpus_stats(corpus: DataFrame) -> DataFrame:
     """Documents, mean tokens per document (empty ones count 0) and vocabulary size."""
     docs = corpus.agg(F.count(F.lit(1)).alias("n_docs"),
                       F.avg(F.coalesce(F.size("tokens"), F.lit(0))).alias("mean_tokens"))
-    vocab = corpus.select(F.explode("tokens").alias("t")).agg(F.countDistinct("t").alias("vocabulary_size"))
+    vocab = explode_tokens(corpus, "tokens", out="t").agg(F.countDistinct("t").alias("vocabulary_size"))
     return docs.crossJoin(vocab)
 
 
@@ -132,7 +132,7 @@ def term_counts(corpus: DataFrame, group: str) -> DataFrame:
     Tokens are exploded and counted with a partial aggregation, so each
     partition ships at most one row per (group, term) to the shuffle.
     """
-    return (corpus.where(F.col(group).isNotNull()).select(group, F.explode("tokens").alias("term"))
+    return (explode_tokens(corpus.where(F.col(group).isNotNull()), "tokens", [group])
             .groupBy(group, "term").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -161,8 +161,8 @@ def term_cloud_weights(corpus: DataFrame, group: str = "sentiment_label", max_wo
     totals = uni.groupBy(group).agg(F.sum("n").alias("_N"))
     terms = uni.withColumn("kind", F.lit("word"))
     if collocations:
-        bi = (base.select(group, F.explode(bigrams(F.col("tokens"))).alias("term"))
-              .groupBy(group, "term").agg(F.count(F.lit(1)).alias("n")))
+        pairs = base.select(group, bigrams(F.col("tokens")).alias("pairs"))
+        bi = explode_tokens(pairs, "pairs", [group]).groupBy(group, "term").agg(F.count(F.lit(1)).alias("n"))
         bi = bi.withColumn("_w1", F.split("term", " ")[0]).withColumn("_w2", F.split("term", " ")[1])
         u1 = uni.select(group, F.col("term").alias("_w1"), F.col("n").alias("_c1"))
         u2 = uni.select(group, F.col("term").alias("_w2"), F.col("n").alias("_c2"))
@@ -198,10 +198,9 @@ def build_vocabulary(corpus: DataFrame, max_features: int = 3000, min_df: int =
     ``max_features`` rows reach the final ordering.
     """
     n_docs = corpus.agg(F.count(F.lit(1)).alias("_N"))
-    total = corpus.select(F.explode("tokens").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("total_count"))
-    docs = corpus.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"))
+    total = explode_tokens(corpus, "tokens").groupBy("term").agg(F.count(F.lit(1)).alias("total_count"))
+    distinct = corpus.select(F.array_distinct("tokens").alias("tokens"))
+    docs = explode_tokens(distinct, "tokens").groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
     kept = (docs.join(total, "term").crossJoin(F.broadcast(n_docs))
             .where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.col("_N")))
             .drop("_N"))
@@ -224,7 +223,7 @@ def doc_term_counts(corpus: DataFrame, vocabulary: DataFrame, keys=("source_file
     bounded by its ``max_features`` and joined by broadcast.
     """
     docs = with_doc_id(corpus)
-    long = docs.select("doc_id", *keys, F.explode("tokens").alias("term"))
+    long = explode_tokens(docs, "tokens", ["doc_id", *keys])
     vocab = F.broadcast(vocabulary.select("term", "term_index"))
     counted = long.join(vocab, "term").groupBy("doc_id", *keys, "term", "term_index").agg(
         F.count(F.lit(1)).cast("int").alias("n"))

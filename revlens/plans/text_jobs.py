@@ -74,8 +74,11 @@ def review_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents, mean tokens per document and vocabulary size of the corpus."""
-    return X.corpus_stats(corpus(spark, data_dir))
+    """Documents, mean tokens per document and vocabulary size of the corpus.
+
+    Two aggregates read the corpus, so it is stored once rather than cleaned twice.
+    """
+    return X.corpus_stats(stored_corpus(spark, data_dir))
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +87,8 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-cloud weights per sentiment, significant bigrams included."""
-    return X.term_cloud_weights(corpus(spark, data_dir), "sentiment_label", 100)
+    """Word-cloud weights per sentiment, significant bigrams included (corpus stored once, read twice)."""
+    return X.term_cloud_weights(stored_corpus(spark, data_dir), "sentiment_label", 100)
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

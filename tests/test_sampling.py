@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from revlens.operators.sampling import approx_quantiles, sample_adaptive, sample_exact
+from revlens.operators.sampling import sample_adaptive, sample_exact
 from revlens.plans import profiling
 
 
