@@ -86,9 +86,18 @@ def segment_metrics(enriched: DataFrame, products: DataFrame, min_reviews: int =
     threshold can never qualify for any request and are dropped here.
     """
     seg = enriched.withColumn("_segment", normalized_segment("skin_type"))
+    flag_cols = ("out_of_stock", "is_exclusive")
+    if all(c in enriched.columns for c in flag_cols):
+        # The interactive table already carries the first listing's flags, constant per product id.
+        keys = ["_segment", *PRODUCT_GROUP]
+        nonnull = F.lit(True)
+        for k in keys:
+            nonnull = nonnull & F.col(k).isNotNull()
+        metrics = seg.where(nonnull).groupBy(*keys).agg(*_metric_aggs(False), *[F.max(c).alias(c) for c in flag_cols])
+        return metrics.where(F.col("review_count") >= min_reviews)
     metrics = product_metrics(seg, ["_segment", *PRODUCT_GROUP], with_rows=False)
     metrics = metrics.where(F.col("review_count") >= min_reviews)
-    flags = first_listing(products, ("out_of_stock", "is_exclusive")).drop("file_row")
+    flags = first_listing(products, flag_cols).drop("file_row")
     return metrics.join(flags, on="product_id", how="left")
 
 
