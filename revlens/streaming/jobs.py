@@ -66,12 +66,6 @@ def start_incremental_load(stream: DataFrame, products: DataFrame, table_path: s
     return _run(writer, available_now)
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _append_batch_sink(path: str):
     """Each micro-batch goes to its own ``batch_id=N`` folder, overwritten if the batch is replayed."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -93,15 +87,27 @@ def product_metric_state(stream: DataFrame, products: DataFrame) -> DataFrame:
 
 def start_product_metrics(stream: DataFrame, products: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep per-product review metrics current; each micro-batch rewrites the small result table."""
-    writer = (product_metric_state(stream, products).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(table_path)))
+    """Keep per-product review metrics current.
+
+    The running sums live in the checkpointed state; each micro-batch appends
+    only the groups it changed (update mode), so the work per batch follows
+    the batch, not the number of products.
+    """
+    writer = (product_metric_state(stream, products).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(_append_batch_sink(table_path)))
     return _run(writer, available_now)
 
 
+def latest_per_key(df: DataFrame, keys, order: str = "batch_id") -> DataFrame:
+    """The row with the highest ``order`` value per key (the latest state of each group)."""
+    rest = [c for c in df.columns if c not in keys and c != order]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_s"))
+    return latest.select(*keys, *[F.col("_s")[c].alias(c) for c in rest])
+
+
 def read_product_metrics(spark: SparkSession, table_path: str) -> DataFrame:
     """The current product metrics from the table kept by :func:`start_product_metrics`."""
-    s = spark.read.parquet(table_path)
+    s = latest_per_key(spark.read.parquet(table_path), list(PRODUCT_GROUP))
     return s.select(*PRODUCT_GROUP, (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"),
                     "review_count", "loves_count", (F.col("rec_sum") / F.col("n_rows")).alias("rec_rate"),
                     "n_rows")
@@ -115,13 +121,14 @@ def start_yearly_trend(stream: DataFrame, table_path: str, checkpoint: str, afte
            .where(F.col("submission_year") > after_year)
            .groupBy("submission_year").agg(F.count("rating").alias("review_count"),
                                            F.sum("rating").alias("rating_sum")))
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_sink(table_path)))
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_append_batch_sink(table_path)))
     return _run(writer, available_now)
 
 
 def read_yearly_trend(spark: SparkSession, table_path: str) -> DataFrame:
-    t = spark.read.parquet(table_path).where(F.col("review_count") > 0)
+    """The current per-year count and mean (years whose ratings are all null left out)."""
+    t = latest_per_key(spark.read.parquet(table_path), ["submission_year"]).where(F.col("review_count") > 0)
     return t.select("submission_year", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
 
 
