@@ -11,7 +11,7 @@ from . import catalog
 # The interactive defaults: dry skin, up to $50, any category, rating >= 3.5, eight products.
 WEIGHTED_DEFAULTS = dict(segment="dry", budget=50.0, category="All", min_rating=3.5, top_n=8,
                          only_recommended=False, exclude_out_of_stock=True, exclusive_only=False)
-# The notebook's example calls: (skin type, budget).
+# The batch study's example calls: (skin type, budget).
 RATING_CALLS = (("oily", 50.0), ("dry", 80.0), ("combination", 50.0))
 
 
@@ -34,7 +34,7 @@ def recommend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook recommender for oily at $50, dry at $80 and combination at $50."""
+    """The rating-first recommender of the batch study for oily at $50, dry at $80 and combination at $50."""
     return R.recommend_by_rating(catalog.full_reviews(spark, data_dir), RATING_CALLS, top_n=5)
 
 
