@@ -37,35 +37,35 @@ def missing_summary(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n, mean, sample SD, min, exact quartiles, max, bias-corrected skewness and excess kurtosis.
 
-    One aggregation pass computes every column; quartiles use linear
+    Each row is unpivoted into (column, value) pairs and one aggregation keyed
+    by the column name computes every statistic: a handful of aggregate
+    functions per key keeps whole-stage code generation, where one very wide
+    aggregate would fall back to interpretation.  Quartiles use linear
     interpolation at (n-1)q.  Skewness is g1*sqrt(n(n-1))/(n-2) (null below 3
     values); kurtosis is ((n+1)g2+6)(n-1)/((n-2)(n-3)) (null below 4); both are
     0 for a constant column.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.skewness(x).alias(f"g1_{i}"), F.kurtosis(x).alias(f"g2_{i}"),
-                 F.var_pop(x).alias(f"m2_{i}")]
-    one = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        n = F.col(f"n{i}").cast("double")
-        const = F.col(f"m2_{i}") == 0
-        skew = (F.when(F.col(f"n{i}") < 3, None).when(const, 0.0)
-                .otherwise(F.col(f"g1_{i}") * F.sqrt(n * (n - 1)) / (n - 2)))
-        kurt = (F.when(F.col(f"n{i}") < 4, None).when(const, 0.0)
-                .otherwise(((n + 1) * F.col(f"g2_{i}") + 6) * (n - 1) / ((n - 2) * (n - 3))))
-        rows.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                             F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("sd"),
-                             F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                             F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                             F.col(f"max{i}").alias("max"), skew.cast("double").alias("skewness"),
-                             kurt.cast("double").alias("kurtosis")))
-    return one.select(F.inline(F.array(*rows)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    long = df.select(F.inline(pairs))
+    x = F.col("x")
+    stats = long.groupBy("column_name").agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"),
+        F.max(x).alias("max"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"), F.var_pop(x).alias("m2"))
+    n = F.col("n").cast("double")
+    const = F.col("m2") == 0
+    skew = (F.when(F.col("n") < 3, None).when(const, 0.0)
+            .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
+    kurt = (F.when(F.col("n") < 4, None).when(const, 0.0)
+            .otherwise(((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
+    out = stats.select("column_name", "n", "mean", "sd", "min", F.col("q")[0].alias("q25"),
+                       F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+                       skew.cast("double").alias("skewness"), kurt.cast("double").alias("kurtosis"))
+    # every requested column appears, even when the input has no rows
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(out, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd", "min", "q25", "q50",
+        "q75", "max", "skewness", "kurtosis")
 
 
 def share_of_total(counts: DataFrame, count_col: str = "n", partition: Sequence[str] = (),
@@ -188,43 +188,36 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     return grid.select(row, col, F.coalesce(F.try_element_at("_m", F.col(col)), F.lit(0)).cast("long").alias("n"))
 
 
-def _corr(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str], listwise: bool = False) -> DataFrame:
-    """Pearson correlation of every ordered pair in one aggregation pass.
-
-    Pairwise: each pair uses the rows where both are present (``regr_*``
-    aggregates skip a row with either value null).  Listwise: rows complete in
-    every column only.  r is null when a variable is constant or n < 2.
+    """Pearson correlation of every ordered pair, from one aggregation keyed by pair.
+
+    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
+    co-moments are aggregated per pair; the partial aggregation reduces every
+    partition to one row per pair before the shuffle.  Pairwise: each pair
+    uses the rows where both are present (``regr_*`` skip a row with either
+    value null).  Listwise: rows complete in every column only.  r is null
+    when a variable is constant or n < 2.
     """
     cols = list(columns)
     base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     if listwise:
         base = base.dropna(how="any")
-    aggs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if j < i:
-                continue
-            aggs += [F.regr_count(F.col(y), F.col(x)).alias(f"n_{i}_{j}"),
-                     F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{i}_{j}")]
-    one = base.agg(*aggs)
-    rows = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = (i, j) if i <= j else (j, i)
-            n = F.col(f"n_{a}_{b}")
-            if a == b:
-                r = F.when((n >= 2) & (F.col(f"sxx_{a}_{b}") > 0), F.lit(1.0))
-            else:
-                r = _corr(F.col(f"sxy_{a}_{b}"), F.col(f"sxx_{a}_{b}"), F.col(f"syy_{a}_{b}"), n)
-            rows.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                 n.cast("long").alias("n"), r.cast("double").alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = base.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("a"), F.col(cols[j]).alias("b"))
+        for i, j in pairs])))
+    stats = long.groupBy("i", "j").agg(
+        F.regr_count("b", "a").alias("n"), F.regr_sxy("b", "a").alias("sxy"),
+        F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(x, y, min(i, j), max(i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)],
+                                 "x string, y string, i int, j int")
+    joined = grid.join(F.broadcast(stats), ["i", "j"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    ok = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = (F.when((F.col("i") == F.col("j")) & ok, F.lit(1.0))
+         .when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    return joined.select("x", "y", n.cast("long").alias("n"), r.cast("double").alias("r"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -275,10 +268,11 @@ def kde_curve(df: DataFrame, column: str, grid: int = 200, bins: int = 50) -> Da
               .select("x", "c", "lo", "h", step.alias("step"),
                       F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index")))
     g = F.col("lo") + F.col("grid_index") * F.col("step")
-    z = (g - F.col("x")) / F.col("h")
+    # A zero or undefined bandwidth (one value, or all values equal) gives no density.
+    z = F.when(F.col("h") > 0, (g - F.col("x")) / F.col("h"))
     sums = spread.groupBy("grid_index").agg(F.sum(F.col("c") * F.exp(-z * z / 2.0)).alias("k"))
     out = sums.crossJoin(F.broadcast(stats))
-    density = F.col("k") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5))
+    density = F.when(F.col("h") > 0, F.col("k") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5)))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return out.select(F.col("grid_index").cast("int"),
                       (F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / F.lit(float(grid - 1))).alias("price"),

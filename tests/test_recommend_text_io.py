@@ -22,6 +22,7 @@ PRODUCTS = ("product_id string, file_row long, out_of_stock int, is_exclusive in
 
 
 def planted(spark):
+    # made-up reviews and catalogue listings for the test
     rows = []
     for r, rec in [(5, 1), (5, 1), (4, 1)]:
         rows.append(("dry", "A", "Alpha", "Brand", 20.0, "Skincare", r, 100, rec))
