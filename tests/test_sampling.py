@@ -53,3 +53,24 @@ def test_approx_quantiles_rank_error(spark):
         positions = [i + 1 for i, v in enumerate(values) if v == r["value"]]
         assert positions, "the value must be one of the column's values"
         assert min(abs(p - r["q"] * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from revlens.operators import recommend as R
+    from revlens.operators.prepare import prepare_reviews_full, prepare_reviews_lean
+    from revlens.operators.profile import correlation_matrix
+    from revlens import presets as P
+    d = data_dir("sf0.01")
+    reviews = spark.read.parquet(f"{d}/reviews.parquet")
+    products = spark.read.parquet(f"{d}/products.parquet")
+
+    def run(r, p):
+        lean = prepare_reviews_lean(r, p)
+        full = prepare_reviews_full(r, p)
+        return (sorted(map(tuple, R.recommend_weighted(lean, p).collect())),
+                sorted(map(tuple, full.select("author_id", "product_id", "helpfulness", "price_tier").collect()),
+                       key=str),
+                sorted((x["x"], x["y"], x["n"], round(x["r"] or 0.0, 9))
+                       for x in correlation_matrix(full, P.CORRELATION_VARIABLES).collect()))
+
+    assert run(reviews, products) == run(reviews.repartition(11), products.repartition(3))
