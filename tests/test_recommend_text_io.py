@@ -169,7 +169,12 @@ def test_large_shard_is_split_over_files(spark):
              f"text {i}", None, None, None, "dry", None, "P1", "Name", "Brand", 10.0) for i in range(14)]
     df = spark.createDataFrame(rows, REVIEW_SCHEMA)
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"csv-{uuid.uuid4().hex}")
-    csv_io.write_shards_csv(df, path, first=("row_index",), max_rows_per_file=4)
+    # adaptive execution would merge these tiny partitions back into one task; at scale they stay large
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_io.write_shards_csv(df, path, first=("row_index",), max_rows_per_file=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     big = [f for f in os.listdir(os.path.join(path, "source_file=reviews_0001.csv")) if f.endswith(".csv")]
     small = [f for f in os.listdir(os.path.join(path, "source_file=reviews_0002.csv")) if f.endswith(".csv")]
     assert len(big) > 1 and len(small) == 1
