@@ -72,7 +72,8 @@ def share_of_total(counts: DataFrame, count_col: str = "n", partition: Sequence[
                    pct_col: str = "pct", digits: int = 2) -> DataFrame:
     """Percentage of the (per-partition) total, half-to-even rounded; run on aggregated rows."""
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return counts.withColumn(pct_col, round_half_even(F.col(count_col) * 100.0 / F.sum(count_col).over(w), digits))
+    share = F.try_divide(F.col(count_col) * 100.0, F.sum(count_col).over(w))
+    return counts.withColumn(pct_col, round_half_even(share, digits))
 
 
 def frequency_tables(df: DataFrame, variables: Sequence[str], zero_fill: dict | None = None,

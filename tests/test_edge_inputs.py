@@ -45,3 +45,9 @@ def test_constant_values_give_null_correlation_and_zero_shape(spark):
     assert r[("x", "y")] is None and r[("x", "x")] is None
     d = A.describe_numeric(df, ["x"]).collect()[0]
     assert d["skewness"] == 0.0 and d["kurtosis"] == 0.0
+
+
+def test_frequency_table_with_only_empty_levels(spark):
+    df = spark.createDataFrame([(None,), (None,)], "tier string")
+    out = A.frequency_tables(df, ["tier"], zero_fill={"tier": ["a", "b"]}).collect()
+    assert sorted((r["level"], r["n"], r["pct"]) for r in out) == [("a", 0, None), ("b", 0, None)]
