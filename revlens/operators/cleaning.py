@@ -30,7 +30,7 @@ def prune_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Iterab
 def null_ratios(df: DataFrame) -> DataFrame:
     """One row per column: its share of nulls over all rows (one aggregation pass)."""
     n = F.count(F.lit(1))
-    aggs = [(F.sum(F.col(c).isNull().cast("long")) / n).alias(c) for c in df.columns]
+    aggs = [F.try_divide(F.sum(F.col(c).isNull().cast("long")), n).alias(c) for c in df.columns]
     ratios = df.agg(*aggs)
     stack = ", ".join(f"'{c}', `{c}`" for c in df.columns)
     return ratios.selectExpr(f"stack({len(df.columns)}, {stack}) AS (column_name, null_ratio)")

@@ -31,7 +31,7 @@ def missing_summary(df: DataFrame) -> DataFrame:
         len(df.columns), ", ".join(f"'{c}', m{i}" for i, c in enumerate(df.columns))))
     return (long.where(F.col("missing_count") > 0)
             .select("column_name", "missing_count",
-                    round_half_even(F.col("missing_count") * 100.0 / F.col("_rows"), 2).alias("missing_pct")))
+                    round_half_even(F.try_divide(F.col("missing_count") * 100.0, F.col("_rows")), 2).alias("missing_pct")))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

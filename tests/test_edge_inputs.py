@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from revlens.operators import cleaning as C
 from revlens.operators import inference as H
 from revlens.operators import profile as A
 from revlens.operators.recommend import product_metrics
@@ -28,6 +29,7 @@ def test_operators_do_not_fail(spark, case):
     A.kde_curve(df, "x").collect()
     A.two_group_summary(df, "x", "g").collect()
     A.missing_summary(df).collect()
+    C.drop_sparse_columns(df).collect()
     H.chi_square_test(df, "g", "c").collect()
     H.levene_test(df, "x", "g").collect()
     H.welch_t_test(df, "x", "g").collect()
