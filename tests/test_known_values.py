@@ -185,3 +185,24 @@ def test_kmeans_recovers_planted_blobs(spark):
     seg = M.kmeans_segments(df, ["z1", "z2"], k=3, n_init=3)
     pairs = {(r["product_id"], r["cluster"]) for r in seg.collect()}
     assert pairs == {("P0", 0), ("P1", 1), ("P2", 2)}
+
+
+def test_hypothesis_report_agrees_with_the_single_tests(spark):
+    from conftest import data_dir
+    from revlens.plans import studies
+    d = data_dir("sf0.01")
+    rep = {r["study"]: r for r in studies.hypothesis_report(spark, d).collect()}
+    auto = studies.student_or_welch_price_limited(spark, d).collect()[0]
+    pear = studies.pearson_price_loves(spark, d).collect()[0]
+    chi4 = studies.chi_square_exclusive_rating_tier(spark, d).collect()[0]
+    chi1 = studies.chi_square_skin_recommend(spark, d).collect()[0]
+    assert rep[1]["test"] == "chi-square" and rep[1]["statistic"] == pytest.approx(chi1["chi2"])
+    assert rep[1]["effect"] == pytest.approx(chi1["cramers_v"]) and rep[1]["n"] == chi1["n"]
+    assert rep[2]["test"] == f"{auto['test']}-t" and rep[2]["statistic"] == pytest.approx(auto["t"])
+    assert rep[2]["effect"] == pytest.approx(auto["cohens_d"]) and rep[2]["p_value"] == pytest.approx(auto["p_value"])
+    assert rep[3]["statistic"] == pytest.approx(pear["r"]) and rep[3]["dof"] == pear["n"] - 2
+    assert rep[4]["statistic"] == pytest.approx(chi4["chi2"]) and rep[4]["reject"] == chi4["reject"]
+    lean = {r["study"]: r for r in studies.hypothesis_report_lean(spark, d).collect()}
+    assert sorted(lean) == [1, 3, 4, 5] and lean[3]["test"] == "welch-t"
+    welch = studies.welch_price_limited(spark, d).collect()[0]
+    assert lean[3]["statistic"] == pytest.approx(welch["t"]) and lean[3]["dof"] == pytest.approx(welch["dof"])

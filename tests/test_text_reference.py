@@ -116,3 +116,24 @@ def test_join_based_cleaning_equals_inline_cleaning(spark, tables):
     a = inline.select("source_file", "row_index", "review_text", F.col("tokens"))
     b = joined.select("source_file", "row_index", "review_text", F.col("tokens"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_top_terms_by_sentiment_match_python(spark, tables):
+    d, reviews, stops, lemmas, exc = tables
+    ratings = {(r["source_file"], r["row_index"]): r["rating"]
+               for r in pq.read_table(f"{d}/reviews.parquet", columns=["source_file", "row_index", "rating"]).to_pylist()}
+    labels = {1: "Negative (1–2)", 2: "Negative (1–2)", 3: "Neutral (3)", 4: "Positive (4–5)", 5: "Positive (4–5)"}
+    counts: dict = {}
+    for key, toks in expected_clean(reviews, stops, lemmas, exc):
+        label = labels.get(ratings[key])
+        if label is not None:
+            counts.setdefault(label, Counter()).update(toks)
+    got: dict = {}
+    for r in text_jobs.top_terms_by_sentiment(spark, d).collect():
+        got.setdefault(r["sentiment_label"], {})[r["term"]] = r["n"]
+    assert set(got) == set(counts)
+    for label, terms in got.items():
+        assert len(terms) == min(20, len(counts[label]))
+        assert all(counts[label][t] == n for t, n in terms.items())
+        cut = min(terms.values())
+        assert all(n <= cut for t, n in counts[label].items() if t not in terms)
