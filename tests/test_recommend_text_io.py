@@ -180,3 +180,15 @@ def test_large_shard_is_split_over_files(spark):
     assert len(big) > 1 and len(small) == 1
     back = csv_io.read_shards_csv(spark, path, REVIEW_SCHEMA)
     assert sorted(r["row_index"] for r in back.collect()) == list(range(14))
+
+
+def test_term_cloud_weights_take_bigrams_off_their_words(spark):
+    # made-up token lists for the test: "dry skin" always appears together
+    docs = [("Positive (4–5)", ["dry", "skin", "love", "serum"])] * 40 + \
+           [("Positive (4–5)", ["love", "cream", "tiny", "jar"])] * 10
+    corpus = spark.createDataFrame(docs, "sentiment_label string, tokens array<string>")
+    rows = {(r["term"], r["kind"]): r for r in X.term_cloud_weights(corpus, max_words=100).collect()}
+    assert ("dry skin", "bigram") in rows and rows[("dry skin", "bigram")]["n"] == 40
+    assert ("dry", "word") not in rows and ("skin", "word") not in rows
+    assert max(r["weight"] for r in rows.values()) == 1.0
+    assert all(0 < r["weight"] <= 1 for r in rows.values())
