@@ -22,7 +22,7 @@ def prepare_reviews_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactive load: every review line, first listing attached, lean derivations; written as a table."""
     df = catalog.lean_reviews(spark, data_dir)
     path = output_path(spark, "prepared_lean")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -37,7 +37,7 @@ def prepare_reviews_full(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = {s: Observation(s) for s in steps}
     df = full_pipeline(catalog.reviews(spark, data_dir), catalog.products(spark, data_dir), observe=obs)
     path = output_path(spark, "prepared_full")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     for s in steps:
         log.info("prepare_reviews_full rows after %s: %s", s, obs[s].get.get("rows"))
     cleaned = spark.read.parquet(path)

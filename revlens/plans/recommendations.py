@@ -55,5 +55,5 @@ def batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = recs.select("request_id", "rank", *R.PRODUCT_GROUP, "avg_rating", "review_count", "loves_count",
                        "rec_rate", "score")
     path = output_path(spark, "batch_recommendations")
-    recs.repartition("request_id").sortWithinPartitions("request_id", "rank").write.mode("overwrite").parquet(path)
+    recs.repartition("request_id").sortWithinPartitions("request_id", "rank").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

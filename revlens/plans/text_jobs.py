@@ -59,7 +59,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_corpus(df: DataFrame, path: str) -> DataFrame:
     """Write the corpus (with a document id) and read it back, so later jobs start from the stored table."""
-    X.with_doc_id(df).write.mode("overwrite").parquet(path)
+    X.with_doc_id(df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -19,6 +19,7 @@ from .. import presets as P
 from ..functions.columns import submission_year
 from ..operators.prepare import LEAN_COLUMNS, first_listing, lean_derivations
 from ..operators.recommend import PRODUCT_GROUP
+from ..sources.csv_io import path_exists
 
 REVIEW_STREAM_SCHEMA = T.StructType([
     T.StructField("row_index", T.LongType()), T.StructField("author_id", T.StringType()),
@@ -67,12 +68,21 @@ def start_incremental_load(stream: DataFrame, products: DataFrame, table_path: s
 
 
 def _append_batch_sink(path: str):
-    """Each micro-batch goes to its own ``batch_id=N`` folder, overwritten if the batch is replayed."""
+    """Each micro-batch goes to its own ``batch_id=N`` folder.
+
+    A batch replayed after a restart carries the same rows: if its folder
+    was committed it is left as is; an uncommitted attempt of this job's own
+    batch folder is replaced.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        target = f"{path}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("overwrite").parquet(target)
     return write
 
 
+
 def product_metric_state(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running sums per product group (null keys left out): the state behind the metrics."""
     lean = lean_stream(stream, products)
