@@ -168,7 +168,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     confirmed = in_cells(sets, "family", "doc_id", FAMILY_BLOCK).mapInArrow(_similar, LINK_SCHEMA)
     linked = components(confirmed).withColumnRenamed("node", "first_id")
 
-    classes = classes.join(linked, "first_id", "left").select(*same, F.coalesce("root", "first_id").alias("component_id"))
+    # Stored, so that adaptive execution can split the join where one class holds many copies.
+    classes = stored(classes.join(linked, "first_id", "left")
+                     .select(*same, F.coalesce("root", "first_id").alias("component_id")), "classes")
     return (features.select("doc_id", "n_shingles", *same).join(classes, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
