@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from revlens.llm.cells import LINK_SCHEMA, in_cells, links, merged, pairs, whole_groups
 from revlens.llm.components import components
 from revlens.llm.storage import stored
-from revlens.llm.words import mix, split_words, text_slices, window_codes
+from revlens.llm.words import LOWER, mix, split_words, text_slices, window_codes
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75        # percent of the union
@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than five words has its whole word sequence as its one shingle; one without words has none.
     """
-    words = split_words(texts, fold_case=True)
+    words = split_words(texts, LOWER)
     start, code = window_codes(words, SHINGLE_WORDS)
     counts = np.diff(words.first)
     lo = np.searchsorted(start, words.first)

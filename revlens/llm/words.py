@@ -21,8 +21,13 @@ _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(b" \t\n\v\f\r")] = True
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+
+AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = AS_IS.copy()
+LOWER[65:91] += 32         # A to Z only
+LETTERS = LOWER.copy()     # lower case, with ASCII marks between words taken for spaces
+LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
+
 _BYTE_CODE = np.random.default_rng(20240917).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -72,15 +77,15 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
             yield batch.slice(lo, hi - lo)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text; null counts as empty.  ``fold_case`` lower-cases A to Z only."""
+def split_words(texts: pa.Array, table: np.ndarray = AS_IS) -> Words:
+    """Words of every text after translating its bytes with ``table``; null counts as empty."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    if fold_case:
-        data = _FOLD[data]
+    if table is not AS_IS:
+        data = table[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_IS_SPACE[data]
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -93,6 +98,11 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(code, np.searchsorted(start, offsets), start, end, data)
 
 
+def stem_codes(words: Words, size: int) -> np.ndarray:
+    """Fingerprint of each word's first ``size`` bytes; a word no longer than that keeps its own."""
+    return _range_codes(_BYTE_CODE[words.data], _BYTE_STEP, words.start, np.minimum(words.end, words.start + size))
+
+
 def window_codes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Every window of ``size`` words inside one text: index of its first word, and its fingerprint."""
     counts = np.diff(words.first)
