@@ -21,11 +21,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revlens.llm.cells import whole_groups
-from revlens.llm.words import Words, split_words, text_slices, window_codes
+from revlens.llm.words import Words, mix, split_words, text_slices, window_codes
 
 WINDOW_WORDS = 50
 BLOCK_WORDS = 25           # a window holds a whole block if WINDOW_WORDS >= 2 * BLOCK_WORDS - 1
@@ -51,16 +51,30 @@ def _row(cell: int, settled: bool, doc: np.ndarray, place: np.ndarray, code: np.
             _planes(place.astype(np.int32)), _planes(code))
 
 
-def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """doc, place and code of all entries of the packed rows."""
-    docs, places, codes = [], [], []
+def _entries(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """doc, place and code of all entries of the packed rows; settled ones have no code."""
+    docs, places, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, kind)]
     for row in table.select(["docs", "sizes", "places", "codes"]).to_pylist():
         docs.append(np.repeat(_unplaned(row["docs"], np.int64), _unplaned(row["sizes"], np.int32)))
         places.append(_unplaned(row["places"], np.int32))
-        codes.append(_unplaned(row["codes"], np.uint64))
+        codes.append(_unplaned(row["codes"], kind))
     return np.concatenate(docs), np.concatenate(places), np.concatenate(codes)
 
 
+def _packed(cell: np.ndarray, buckets: int, settled: bool, doc: np.ndarray, place: np.ndarray, code: np.ndarray) -> list[tuple]:
+    """One packed row for each cell that has entries."""
+    order = np.argsort(cell.astype(np.int32), kind="stable")
+    edges = np.searchsorted(cell[order], np.arange(buckets + 1))
+    parts = ((c, order[edges[c]:edges[c + 1]]) for c in np.flatnonzero(np.diff(edges)).tolist())
+    return [_row(c, settled, doc[own], place[own], code[:0] if settled else code[own]) for c, own in parts]
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                      names=[c.split()[0] for c in _PACKED.split(", ")])
+
+
 def _by_code(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by code, the start of each distinct code in it, and for each entry the number of its code."""
     order = np.argsort(code, kind="stable")
@@ -111,7 +125,7 @@ def _windows_at_hits(words: Words, part: pa.RecordBatch) -> tuple[np.ndarray, np
     return start[wanted], code[wanted]
 
 
-def _send(batches: Iterator[pa.RecordBatch], choose: Callable, rule: Rule, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(batches: Iterator[pa.RecordBatch], choose: Callable, rule: Rule, kind: type, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack the fingerprints of each slice of texts by bucket, and apart from them what the slice settles itself."""
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -122,51 +136,49 @@ def _send(batches: Iterator[pa.RecordBatch], choose: Callable, rule: Rule, bucke
             index = np.searchsorted(words.first, at, side="right") - 1
             doc, place = part.column("doc_id").to_numpy()[index], at - words.first[index]
             hit, needed = rule(doc, place, code)
-            cell = (code >> np.uint64(40)).astype(np.int64) % buckets
+            cell, code = (code >> np.uint64(40)).astype(np.int64) % buckets, code.astype(kind)
             rows = []
             for settled, chosen in ((True, hit), (False, ~hit | needed)):
-                picked = np.flatnonzero(chosen)
-                order = picked[np.argsort(cell[picked].astype(np.int32), kind="stable")]
-                edges = np.searchsorted(cell[order], np.arange(buckets + 1))
-                for c in np.flatnonzero(np.diff(edges)).tolist():
-                    own = order[edges[c]:edges[c + 1]]
-                    rows.append(_row(c, settled, doc[own], place[own], code[own][:0] if settled else code[own]))
-            names = ["cell", "settled", "docs", "sizes", "places", "codes"]
-            kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-
-
-def _match(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
-    """Hits of each bucket, as lists of places by document."""
+                rows += _packed(cell[chosen], buckets, settled, doc[chosen], place[chosen], code[chosen])
+            yield _batch(rows)
+
+
+def _match(batches: Iterator[pa.RecordBatch], rule: Rule, kind: type, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Hits of each bucket, packed by a share of the documents."""
     for table, starts in whole_groups(batches):
         for lo, hi in zip(starts.tolist(), starts[1:].tolist()):
             own = table.slice(lo, hi - lo)
-            settled = own.column("settled").to_numpy()
-            docs, places = [], []
-            if settled.any():
-                rows = own.filter(pa.array(settled)).select(["docs", "sizes", "places"]).to_pylist()
-                docs += [np.repeat(_unplaned(r["docs"], np.int64), _unplaned(r["sizes"], np.int32)) for r in rows]
-                places += [_unplaned(r["places"], np.int32) for r in rows]
-            if not settled.all():
-                doc, place, code = _entries(own.filter(pa.array(~settled)))
-                hit = rule(doc, place, code)[0]
-                docs.append(doc[hit])
-                places.append(place[hit])
-            doc, place = np.concatenate(docs), np.concatenate(places)
+            doc, place, _ = _entries(own.filter(own.column("settled")), kind)
+            open_doc, open_place, code = _entries(own.filter(pc.invert(own.column("settled"))), kind)
+            if len(code):
+                hit = rule(open_doc, open_place, code)[0]
+                doc, place = np.concatenate([doc, open_doc[hit]]), np.concatenate([place, open_place[hit]])
+            if len(doc):
+                order = np.argsort(doc, kind="stable")
+                doc, place = doc[order], place[order]
+                share = (mix(doc.view(np.uint64)) >> np.uint64(33)).astype(np.int64) % buckets
+                yield _batch(_packed(share, buckets, True, doc, place, code))
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places of each document in one list."""
+    for table, starts in whole_groups(batches):
+        for lo, hi in zip(starts.tolist(), starts[1:].tolist()):
+            doc, place, _ = _entries(table.slice(lo, hi - lo), np.uint64)
             order = np.argsort(doc, kind="stable")
             doc, place = doc[order], place[order]
-            start = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1)) if len(doc) else np.zeros(0, np.int64)
+            start = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
             offsets = pa.array(np.append(start, len(doc)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([pa.array(doc[start]), pa.ListArray.from_arrays(offsets, pa.array(place))],
                                              names=["doc_id", "places"])
 
 
-def _places(texts: DataFrame, choose: Callable, rule: Rule, buckets: int) -> DataFrame:
+def _places(texts: DataFrame, choose: Callable, rule: Rule, kind: type, buckets: int) -> DataFrame:
     """(doc_id, places): where in each document the rule hits, over the whole corpus."""
-    sent = texts.mapInArrow(partial(_send, choose=choose, rule=rule, buckets=buckets), _PACKED)
-    found = (sent.repartition(buckets, "cell").sortWithinPartitions("cell")
-             .mapInArrow(partial(_match, rule=rule), _PLACES))
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    step = {"rule": rule, "kind": kind, "buckets": buckets}
+    sent = texts.mapInArrow(partial(_send, choose=choose, **step), _PACKED)
+    hits = sent.repartition(buckets, "cell").sortWithinPartitions("cell").mapInArrow(partial(_match, **step), _PACKED)
+    return hits.repartition(buckets, "cell").sortWithinPartitions("cell").mapInArrow(_gather, _PLACES)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,8 +219,9 @@ def remove_repeats(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text")
-    anchors = _places(texts, _rolling_blocks, _anchored, buckets)
+    # Half a fingerprint will do for anchors: a chance hit only has a few more windows compared in full.
+    anchors = _places(texts, _rolling_blocks, _anchored, np.uint32, buckets)
     # Left joins, twice on the same rows: the texts are shuffled once and the exchange is used again.
-    repeated = _places(texts.join(anchors, "doc_id", "left"), _windows_at_hits, _repeated, buckets)
+    repeated = _places(texts.join(anchors, "doc_id", "left"), _windows_at_hits, _repeated, np.uint64, buckets)
     return (texts.join(repeated, "doc_id", "left")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))
