@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.storage import stored
+
 MAX_SHARE = 0.1            # a line on more than this share of a site's pages is boilerplate
 MIN_PAGES = 5              # and it must be on at least so many, or small sites would lose chance repeats
 
@@ -32,12 +34,13 @@ def drop_site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """
     keys = F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _key), lambda k: k.isNotNull()))
     pages = docs.groupBy(F.col(site).alias("_site")).agg(F.count(F.lit(1)).alias("_pages"))
-    common = (docs.select(F.col(site).alias("_site"), F.explode(keys).alias("_line"))
-              .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_with_line"))
-              .where(F.col("_with_line") >= MIN_PAGES)
-              .join(pages.withColumnRenamed("_site", "_same_site"), F.col("_site").eqNullSafe(F.col("_same_site")))
-              .where(F.col("_with_line") > MAX_SHARE * F.col("_pages"))
-              .groupBy("_site").agg(F.collect_list("_line").alias("_boilerplate")))
+    # Stored, so that its size is known when the join with the texts is planned.
+    common = stored(docs.select(F.col(site).alias("_site"), F.explode(keys).alias("_line"))
+                    .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_with_line"))
+                    .where(F.col("_with_line") >= MIN_PAGES)
+                    .join(pages.withColumnRenamed("_site", "_same_site"), F.col("_site").eqNullSafe(F.col("_same_site")))
+                    .where(F.col("_with_line") > MAX_SHARE * F.col("_pages"))
+                    .groupBy("_site").agg(F.collect_list("_line").alias("_boilerplate")), "boilerplate")
 
     lines = _lines(F.col("text"))
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_boilerplate", _key(line)), F.lit(False)))
