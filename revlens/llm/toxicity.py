@@ -29,6 +29,8 @@ BUCKETS = 1 << 18
 STEM_BYTES = 6             # inflected forms of a word share its stem
 PRIOR_SHARE = 0.05         # weight of the prior, as a share of all counted words
 MAX_WORD_SCORE = 4.0
+MAX_LABELS = 200_000       # labelled documents to learn from; of more, an even sample by doc_id is taken
+MIN_PASSAGE = 1.0          # lower segments are not reported
 DRIFT = -0.02              # score of a neutral word: ends a segment after a long stretch of them
 CLEAN_ABOVE = 0.02         # share of clean texts that may score as high as a toxic one
 
@@ -78,6 +80,12 @@ def word_scores(labelled: DataFrame) -> np.ndarray:
     return np.clip(log_odds(*counts), -MAX_WORD_SCORE, MAX_WORD_SCORE)
 
 
+def highest(score: np.ndarray) -> float:
+    """Score of the best segment: the largest rise of the running total."""
+    total = np.concatenate([[0.0], np.cumsum(score)])
+    return float((total - np.minimum.accumulate(total)).max())
+
+
 def segments(score: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of a sequence as (first, end, score), in one pass over its positive scores.
 
@@ -106,9 +114,10 @@ def _scan(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.
             words = split_words(part.column("text"), LETTERS)
             both = scores[_buckets(words)]
             own = np.where(np.abs(both[0]) > np.abs(both[1]), both[0], both[1]) + DRIFT
-            found = [segments(own[lo:hi]) for lo, hi in zip(words.first.tolist(), words.first[1:].tolist())]
-            passages = [[{"first_word": a, "words": b - a, "score": s} for a, b, s in f] for f in found]
-            top = [max((s for _, _, s in f), default=0.0) for f in found]
+            spans = list(zip(words.first.tolist(), words.first[1:].tolist()))
+            top = [highest(own[lo:hi]) for lo, hi in spans]
+            found = [segments(own[lo:hi]) if t >= MIN_PASSAGE else [] for (lo, hi), t in zip(spans, top)]
+            passages = [[{"first_word": a, "words": b - a, "score": s} for a, b, s in f if s >= MIN_PASSAGE] for f in found]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(top, pa.float64()), pa.array(passages, kind)],
                                              names=["doc_id", "top", "passages"])
 
@@ -128,7 +137,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     a text; other columns are ignored.
     """
     docs, labels = docs.select("doc_id", "text"), labels.select("doc_id", "toxic")
-    scores = word_scores(docs.join(labels, "doc_id"))
+    known = labels.where("toxic in (0, 1)")
+    share = min(1.0, MAX_LABELS / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    scores = word_scores(docs.join(F.broadcast(chosen), "doc_id"))       # at most about MAX_LABELS short rows
     scanned = stored(docs.mapInArrow(partial(_scan, scores=scores), _SCANNED), "toxicity")
     clean = scanned.join(labels.where("toxic = 0"), "doc_id").agg(F.avg("top"), F.stddev_pop("top")).first()
     # Location and spread of a Gumbel law by its moments.
