@@ -71,9 +71,8 @@ def _deal(batches: Iterator[pa.RecordBatch], pivots: list[np.ndarray], counts: C
                 home, holds = cells_of(chosen, np.stack([p for _, p in near]))
             else:
                 near, home, holds = [(0, None)], np.zeros(len(rows), np.int64), np.ones((len(rows), 1), bool)
-            out = []
             for c, (pivot, _) in enumerate(near):
-                cell = length * PIVOTS + pivot
+                cell, out = length * PIVOTS + pivot, []
                 for own, members in ((True, np.flatnonzero(home == c)), (False, np.flatnonzero(holds[:, c]))):
                     if counts is None:
                         out += [(cell, own, len(members), 0, b"")]
@@ -84,10 +83,10 @@ def _deal(batches: Iterator[pa.RecordBatch], pivots: list[np.ndarray], counts: C
                         spot = int(ids[i]) * 0x9E3779B1 >> 8
                         grid = [(spot % down, x) for x in range(across)] if own else [(y, spot % across) for y in range(down)]
                         out += [(hash((cell, *g)), own, ids[i], copies[i], unit) for g in grid]
-            if out:
-                kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                                 names=["cell", "own", "vec_id", "copies", "unit"])
+                if out:
+                    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                                     names=["cell", "own", "vec_id", "copies", "unit"])
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
