@@ -5,6 +5,7 @@
    one and a half standard errors counts, so rare words weigh nothing.  A word's stem is scored in the same way,
    and the stronger of the two stands for the word.
 2. A linear scan finds all maximal scoring segments of a text: runs that no extension or cut improves.
+   A word speaks for toxicity once in a text, so that a word repeated over and over proves nothing.
 3. The highest segment scores of clean labelled texts are fitted with an extreme-value law.  It tells how
    rare a segment is in clean text, and from this follows the document's score.
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.storage import stored
-from revlens.llm.words import LETTERS, Words, split_words, stem_codes, text_slices
+from revlens.llm.words import LETTERS, Words, mix, split_words, stem_codes, text_slices
 
 BUCKETS = 1 << 18
 STEM_BYTES = 6             # inflected forms of a word share its stem
@@ -31,8 +32,8 @@ PRIOR_SHARE = 0.05         # weight of the prior, as a share of all counted word
 MAX_WORD_SCORE = 4.0
 MAX_LABELS = 200_000       # labelled documents to learn from; of more, an even sample by doc_id is taken
 MIN_PASSAGE = 1.0          # lower segments are not reported
-DRIFT = -0.02              # score of a neutral word: ends a segment after a long stretch of them
-CLEAN_ABOVE = 0.02         # share of clean texts that may score as high as a toxic one
+DRIFT = -0.05              # score of a neutral word: ends a segment after a long stretch of them
+CLEAN_ABOVE = 0.005        # share of clean texts that may score as high as a toxic one
 
 _COUNTS = "bucket int, toxic long, clean long"
 _SCANNED = "doc_id long, top double, passages array<struct<first_word:int,words:int,score:double>>"
@@ -114,6 +115,10 @@ def _scan(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.
             words = split_words(part.column("text"), LETTERS)
             both = scores[_buckets(words)]
             own = np.where(np.abs(both[0]) > np.abs(both[1]), both[0], both[1]) + DRIFT
+            doc = np.repeat(np.arange(part.num_rows), np.diff(words.first)).astype(np.uint64)
+            again = np.ones(len(own), bool)
+            again[np.unique(words.code ^ mix(doc), return_index=True)[1]] = False
+            own[again] = np.minimum(own[again], DRIFT)
             spans = list(zip(words.first.tolist(), words.first[1:].tolist()))
             top = [highest(own[lo:hi]) for lo, hi in spans]
             found = [segments(own[lo:hi]) if t >= MIN_PASSAGE else [] for (lo, hi), t in zip(spans, top)]
@@ -123,7 +128,7 @@ def _scan(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.
 
 
 def _significance(top: Column, location: float, spread: float) -> Column:
-    """1 for the surest, 0.5 where one clean text in fifty scores as high, 0 for texts without toxic words."""
+    """1 for the surest, 0.5 where one clean text in 200 scores as high, 0 for texts without toxic words."""
     tail = -F.expm1(-F.exp((F.lit(location) - top) / F.lit(spread)))
     return F.when(top > 0, F.lit(CLEAN_ABOVE) / (F.lit(CLEAN_ABOVE) + tail)).otherwise(F.lit(0.0))
 
@@ -142,9 +147,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     scores = word_scores(docs.join(F.broadcast(chosen), "doc_id"))       # at most about MAX_LABELS short rows
     scanned = stored(docs.mapInArrow(partial(_scan, scores=scores), _SCANNED), "toxicity")
-    clean = scanned.join(labels.where("toxic = 0"), "doc_id").agg(F.avg("top"), F.stddev_pop("top")).first()
-    # Location and spread of a Gumbel law by its moments.
-    spread = max(0.1, (clean[1] or 0.0) * math.sqrt(6) / math.pi)
-    location = (clean[0] or 0.0) - 0.5772 * spread
+    clean = (scanned.join(labels.where("toxic = 0"), "doc_id")
+             .agg(F.percentile_approx("top", [0.5, 0.98], 10_000)).first()[0] or [0.0, 0.0])
+    # A Gumbel law through the median and the 98th percentile: a few extreme texts cannot bend it.
+    at_median, at_high = (-math.log(-math.log(q)) for q in (0.5, 0.98))
+    spread = max(0.1, (clean[1] - clean[0]) / (at_high - at_median))
+    location = clean[0] - at_median * spread
     return scanned.select("doc_id", _significance(F.col("top"), location, spread).alias("score"),
                           F.filter("passages", lambda p: _significance(p["score"], location, spread) >= 0.5).alias("passages"))
