@@ -17,7 +17,7 @@ WHITESPACE_CHARS = r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u202
 WHITESPACE_CLASS = f"[{WHITESPACE_CHARS}]"
 
 # A submission time is valid only as 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS'.
-SUBMISSION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+SUBMISSION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def col_(c: str | Column) -> Column:

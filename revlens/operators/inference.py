@@ -2,7 +2,7 @@
 
 Spark reduces the data to sufficient statistics (cell counts, group sizes,
 means, variances, co-moments); the statistic is an expression on that small
-result and only the tail probability is a vectorised pandas UDF on one row.
+result, tail probabilities included.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ def chi_square_from_cells(cells: DataFrame, row: str, col: str, count_col: str =
     adj = F.when(F.col("dof") == 1, diff - F.least(F.lit(0.5), diff)).otherwise(diff)
     term = F.when(e > 0, adj * adj / e).otherwise(F.lit(0.0))
     stat = full.groupBy("n", "n_rows", "n_cols", "dof").agg(F.sum(term).alias("chi2"))
+    # One row also for an empty table: no rows, no degrees of freedom, no test.
+    stat = cells.sparkSession.range(1).join(stat, F.lit(True), "left").drop("id").fillna(0, ["n", "n_rows", "n_cols", "dof"])
     k = F.least("n_rows", "n_cols") - 1
     v = F.when((F.col("n") > 0) & (k > 0), F.sqrt(F.col("chi2") / (F.col("n") * k)))
     out = stat.select(F.col("n").cast("long"), F.col("n_rows").cast("int"), F.col("n_cols").cast("int"),

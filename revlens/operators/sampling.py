@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_63 = float(2 ** 63)
@@ -27,22 +27,24 @@ def sample_exact(df: DataFrame, n: int, key: Sequence[str] | None = None, seed:
     """Exactly ``min(n, rows)`` rows without replacement, repeatable for a seed.
 
     Each row gets a pseudo-random key from the seed and its identity columns
-    (all columns by default).  Rows whose key falls below a threshold sized
+    (all columns by default); rows with equal identity are numbered, so each copy has a chance of its own.  Rows whose key falls below a threshold sized
     for ``oversample * n`` rows are kept and the n smallest keys win; if the
     threshold happens to keep fewer than n rows the smallest n of all rows are
     taken instead.  Only about n rows ever reach the final ordering task.
     """
     key = list(key or df.columns)
-    keyed = df.withColumn("_u", hash_unit(seed, key))
+    copies = Window.partitionBy("_row").orderBy("_row")
+    keyed = (df.withColumn("_row", F.xxhash64(*key)).withColumn("_copy", F.row_number().over(copies)).drop("_row")
+             .withColumn("_u", hash_unit(seed, [*key, "_copy"])))
     total = keyed.count()
     if total <= n:
-        return keyed.drop("_u")
+        return df
     frac = min(1.0, oversample * n / total + 10.0 / total)
     cut = keyed.where(F.col("_u") < F.lit(frac))
     if cut.count() < n:
         cut = keyed
     tie = [F.col(c).asc_nulls_first() for c in key]
-    return cut.orderBy(F.col("_u"), *tie).limit(n).drop("_u")
+    return cut.orderBy(F.col("_u"), *tie).limit(n).drop("_u", "_copy")
 
 
 def sample_adaptive(df: DataFrame, threshold: int = 100_000, n: int = 50_000, key: Sequence[str] | None = None,

@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import round_half_even
 from .cleaning import complete_cases
 from .profile import running_total
 
@@ -100,11 +101,11 @@ def cluster_profile(assigned: DataFrame, columns: Sequence[str] = FEATURES) -> D
     """Size and mean unscaled feature (2 dp) per cluster."""
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
-        *[F.round(F.avg(c), 2).alias(f"mean_{c}") for c in columns]).orderBy("cluster")
+        *[round_half_even(F.avg(c), 2).alias(f"mean_{c}") for c in columns]).orderBy("cluster")
 
 
 def covariance_3(z: DataFrame, zcols: Sequence[str]) -> np.ndarray:
-    """C = Z^T Z / (n - 1) of centred columns, from one aggregated row."""
+    """C = Z^T Z / (n - 1) of centred columns, from one aggregated row; zero for fewer than two rows."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, a in enumerate(zcols):
         for j, b in enumerate(zcols):
@@ -115,7 +116,7 @@ def covariance_3(z: DataFrame, zcols: Sequence[str]) -> np.ndarray:
     c = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            c[i, j] = c[j, i] = row[f"s{i}{j}"] / (row["n"] - 1)
+            c[i, j] = c[j, i] = (row[f"s{i}{j}"] or 0.0) / max(1, row["n"] - 1)
     return c
 
 

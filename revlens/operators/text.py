@@ -1,10 +1,8 @@
 """Review text analysis: cleaning into tokens, term statistics, vocabulary and term counts.
 
-The word lists (stop terms, noun dictionary, irregular nouns) are fixed,
-small tables.  They are read once with a hard size bound and compiled into
-hashed set literals, so cleaning is a per-row JVM expression with no shuffle.
-Above the bound, cleaning switches to a join-based plan that never moves a
-word list to the driver.
+The word lists (stop terms, noun dictionary, irregular nouns) are dictionaries: they do not grow with the
+reviews.  They are read once and compiled into hashed set literals, so cleaning is a per-row JVM
+expression with no shuffle.
 """
 
 from __future__ import annotations
@@ -14,11 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import NOUN_SUFFIX_RULES, bigrams, explode_tokens, lemmatize, remove_stop_terms, tokenize
-
-# Largest word list compiled into an expression; larger lists are joined instead.
-MAX_INLINE_TERMS = 20_000
-
+from ..functions.text import bigrams, explode_tokens, lemmatize, remove_stop_terms, tokenize
 
 @dataclass(frozen=True)
 class WordLists:
@@ -27,38 +21,23 @@ class WordLists:
     exceptions: dict
 
 
-def _bounded_values(df: DataFrame, columns: list[str], limit: int) -> list | None:
-    rows = df.select(*columns).limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def load_word_lists(stop_terms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFrame,
-                    limit: int = MAX_INLINE_TERMS) -> WordLists | None:
-    """The three word lists as Python values, or None when any exceeds ``limit`` rows."""
-    stops = _bounded_values(stop_terms.where(F.col("term").isNotNull()), ["term"], limit)
-    lemmas = _bounded_values(noun_lemmas.where(F.col("lemma").isNotNull()), ["lemma"], limit)
-    exc = _bounded_values(noun_exceptions.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()),
-                          ["form", "lemma"], limit)
-    if stops is None or lemmas is None or exc is None:
-        return None
+def load_word_lists(stop_terms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFrame) -> WordLists:
+    """The three word lists as Python values."""
+    irregular = noun_exceptions.where(F.col("form").isNotNull() & F.col("lemma").isNotNull())
     exceptions: dict = {}
-    for r in sorted(exc, key=lambda r: (r["form"], r["lemma"])):
+    for r in sorted(irregular.select("form", "lemma").collect()):
         exceptions.setdefault(r["form"], r["lemma"])
-    return WordLists(tuple(r["term"] for r in stops), tuple(r["lemma"] for r in lemmas), exceptions)
-
+    return WordLists(tuple(r["term"] for r in stop_terms.where("term is not null").select("term").collect()),
+                     tuple(r["lemma"] for r in noun_lemmas.where("lemma is not null").select("lemma").collect()), exceptions)
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy text work when the input has fewer
-    partitions than the cluster has task slots (a large input keeps its own splits)."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots * 2)
 
+def tokenize_reviews(df: DataFrame, text: str = "review_text", out: str = "tokens", partitions: int | None = None) -> DataFrame:
+    """Rows with non-null text get lower-case alphabetic tokens.
 
-def tokenize_reviews(df: DataFrame, text: str = "review_text", out: str = "tokens") -> DataFrame:
-    """Rows with non-null text get lower-case alphabetic tokens."""
-    return spread(df.where(F.col(text).isNotNull())).withColumn(out, tokenize(F.col(text)))
+    ``partitions`` deals the rows out first, for an input with too few partitions to keep the cluster busy.
+    """
+    rows = df.where(F.col(text).isNotNull())
+    return (rows.repartition(partitions) if partitions else rows).withColumn(out, tokenize(F.col(text)))
 
 
 def clean_tokens(df: DataFrame, tokens: str, words: WordLists) -> DataFrame:
@@ -67,55 +46,15 @@ def clean_tokens(df: DataFrame, tokens: str, words: WordLists) -> DataFrame:
     return df.withColumn(tokens, lemmatize(kept, words.lemmas, words.exceptions))
 
 
-def clean_tokens_joined(df: DataFrame, tokens: str, stop_terms: DataFrame, noun_lemmas: DataFrame,
-                        noun_exceptions: DataFrame, min_len: int = 3) -> DataFrame:
-    """The same cleaning as :func:`clean_tokens` as joins, for word lists too large to inline.
-
-    Tokens are exploded with their positions; stop terms are removed by an
-    anti join; each distinct surviving token gets its lemma from a
-    candidate-to-dictionary join; rows are rebuilt in token order and joined
-    back to their rows by a content fingerprint (stable under recomputation).
-    """
-    # A content fingerprint identifies a row; identical rows share it and get the same tokens back.
-    keyed = df.withColumn("_doc", F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
-    exploded = (keyed.select("_doc", tokens).dropDuplicates(["_doc"])
-                .select("_doc", F.posexplode(tokens).alias("_pos", "_tok"))
-                .where(F.length("_tok") >= min_len)
-                .join(stop_terms.select(F.col("term").alias("_tok")).distinct(), "_tok", "left_anti"))
-    distinct_tokens = exploded.select("_tok").distinct()
-    exc = noun_exceptions.select(F.col("form").alias("_tok"), F.col("lemma").alias("_exc"))
-    with_exc = distinct_tokens.join(exc, "_tok", "left")
-    rule_cands = [F.when(F.col("_tok").endswith(suf),
-                         F.concat(F.expr(f"substring(_tok, 1, length(_tok) - {len(suf)})"), F.lit(rep)))
-                  for suf, rep in NOUN_SUFFIX_RULES]
-    cands = F.when(F.col("_exc").isNotNull(), F.array(F.col("_tok"), F.col("_exc"))).otherwise(
-        F.array(F.col("_tok"), *rule_cands))
-    cand_rows = with_exc.select("_tok", F.posexplode(cands).alias("_order", "_cand")).where(F.col("_cand").isNotNull())
-    known = cand_rows.join(noun_lemmas.select(F.col("lemma").alias("_cand")).distinct(), "_cand")
-    best = known.groupBy("_tok").agg(
-        F.min(F.struct(F.length("_cand").alias("len"), F.col("_order"), F.col("_cand")))["_cand"].alias("_lemma"))
-    rebuilt = (exploded.join(best, "_tok", "left")
-               .groupBy("_doc").agg(F.array_sort(F.collect_list(
-                   F.struct("_pos", F.coalesce("_lemma", "_tok").alias("t")))).alias("_toks")))
-    return (keyed.join(rebuilt, "_doc", "left")
-            .withColumn(tokens, F.when(F.col(tokens).isNull(), F.lit(None))
-                        .otherwise(F.coalesce(F.col("_toks.t"), F.array().cast("array<string>"))))
-            .drop("_doc", "_toks"))
-
-
 def build_corpus(enriched: DataFrame, stop_terms: DataFrame, noun_lemmas: DataFrame,
                  noun_exceptions: DataFrame, carry=("source_file", "row_index", "product_id", "rating",
                                                     "sentiment_label")) -> DataFrame:
     """One row per review with text: tokens, clean_text (space-joined) and n_tokens."""
     base = tokenize_reviews(enriched.select(*carry, "review_text"))
     words = load_word_lists(stop_terms, noun_lemmas, noun_exceptions)
-    if words is not None:
-        cleaned = clean_tokens(base, "tokens", words)
-    else:
-        cleaned = clean_tokens_joined(base, "tokens", stop_terms, noun_lemmas, noun_exceptions)
-    return cleaned.select(*carry, "review_text", "tokens",
-                          F.array_join("tokens", " ").alias("clean_text"),
-                          F.size("tokens").cast("int").alias("n_tokens"))
+    return clean_tokens(base, "tokens", words).select(
+        *carry, "review_text", "tokens", F.array_join("tokens", " ").alias("clean_text"),
+        F.size("tokens").cast("int").alias("n_tokens"))
 
 
 def corpus_stats(corpus: DataFrame) -> DataFrame:
@@ -143,9 +82,10 @@ def top_terms(corpus: DataFrame, group: str = "sentiment_label", n: int = 20) ->
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
 
 
-def _log_l(k, n, x):
-    """Binomial log-likelihood term with the probability floored away from 0 and 1."""
-    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
+def _surprise(observed, row_total, column_total, total):
+    """One cell's part of the log-likelihood ratio of a two-by-two table: observed * ln(observed / expected)."""
+    expected = row_total * column_total / F.greatest(total, F.lit(1.0))
+    return F.when((observed > 0) & (expected > 0), observed * F.ln(observed / F.nullif(expected, F.lit(0.0)))).otherwise(F.lit(0.0))
 
 
 def term_cloud_weights(corpus: DataFrame, group: str = "sentiment_label", max_words: int = 100,
@@ -169,11 +109,10 @@ def term_cloud_weights(corpus: DataFrame, group: str = "sentiment_label", max_wo
         s = bi.join(u1, [group, "_w1"]).join(u2, [group, "_w2"]).join(F.broadcast(totals), group)
         c12, c1, c2, big_n = (F.col("n").cast("double"), F.col("_c1").cast("double"),
                               F.col("_c2").cast("double"), F.col("_N").cast("double"))
-        p = c2 / big_n
-        p1 = c12 / c1
-        p2 = (c2 - c12) / (big_n - c1)
-        score = -2 * (_log_l(c12, c1, p) + _log_l(c2 - c12, big_n - c1, p)
-                      - _log_l(c12, c1, p1) - _log_l(c2 - c12, big_n - c1, p2))
+        # First word or another, followed by the second word or another.
+        score = 2 * (_surprise(c12, c1, c2, big_n) + _surprise(c1 - c12, c1, big_n - c2, big_n)
+                     + _surprise(c2 - c12, big_n - c1, c2, big_n)
+                     + _surprise(big_n - c1 - c2 + c12, big_n - c1, big_n - c2, big_n))
         significant = s.where(score > threshold).select(group, "term", "n", "_w1", "_w2")
         taken = (significant.select(group, F.explode(F.array(
                     F.struct(F.col("_w1").alias("term"), F.col("n")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import presets as P
@@ -86,6 +86,14 @@ def most_loved_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_k_groups(catalog.full_reviews(spark, data_dir), "product_name", "loves_count", 10)
 
 
+def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalogue listings with the highest loves count, reviewed or not."""
+    listings = catalog.products(spark, data_dir).select("file_row", "product_id", "product_name", "loves_count")
+    top = listings.orderBy(F.desc_nulls_last("loves_count"), "file_row").limit(10)
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("loves_count"), "file_row"))      # ten rows
+    return top.select(rank.alias("rank"), "*")
+
+
 def skin_type_recommend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled counts of known skin type by recommendation."""
     df = filter_known(catalog.full_reviews(spark, data_dir), "skin_type")

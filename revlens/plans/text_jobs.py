@@ -21,13 +21,6 @@ def _word_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
             catalog.table(spark, data_dir, "noun_exceptions"))
 
 
-def _bounded_lists(spark: SparkSession, data_dir: str) -> X.WordLists:
-    words = X.load_word_lists(*_word_lists(spark, data_dir))
-    if words is None:
-        raise ValueError("word lists exceed the inline bound; use review_corpus_build, which joins them")
-    return words
-
-
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case alphabetic tokens of every review with text."""
     df = X.tokenize_reviews(catalog.reviews(spark, data_dir).select("source_file", "row_index", "review_text"))
@@ -36,17 +29,13 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens without stop terms and without tokens under three letters."""
-    stops = catalog.table(spark, data_dir, "stop_terms")
-    tokens = tokenize_reviews(spark, data_dir)
-    terms = X._bounded_values(stops.where(F.col("term").isNotNull()), ["term"], X.MAX_INLINE_TERMS)
-    if terms is None:
-        raise ValueError("stop list exceeds the inline bound")
-    return tokens.withColumn("tokens", drop_stops(F.col("tokens"), [r["term"] for r in terms]))
+    words = X.load_word_lists(*_word_lists(spark, data_dir))
+    return tokenize_reviews(spark, data_dir).withColumn("tokens", drop_stops(F.col("tokens"), words.stop_terms))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens replaced by their noun base forms."""
-    words = _bounded_lists(spark, data_dir)
+    words = X.load_word_lists(*_word_lists(spark, data_dir))
     tokens = tokenize_reviews(spark, data_dir)
     kept = drop_stops(F.col("tokens"), words.stop_terms)
     return tokens.withColumn("tokens", lemmatize(kept, words.lemmas, words.exceptions))
@@ -73,6 +62,12 @@ def review_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_corpus(spark, data_dir).select(*CORPUS_COLUMNS)
 
 
+def text_cleaning_preview(spark: SparkSession, data_dir: str, characters: int = 400) -> DataFrame:
+    """The beginning of every review before and after cleaning, for reading side by side."""
+    return corpus(spark, data_dir).select("source_file", "row_index", F.substring("review_text", 1, characters).alias("original_preview"),
+                                          F.substring("clean_text", 1, characters).alias("clean_preview"))
+
+
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, mean tokens per document and vocabulary size of the corpus.
 

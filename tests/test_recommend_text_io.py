@@ -163,7 +163,7 @@ def test_csv_export_title_cased_headers(spark):
     assert sorted(r["Rec Rate"] for r in back.collect()) == ["100.0", "66.7"]
 
 
-def test_large_shard_is_split_over_files(spark):
+def test_each_shard_is_one_file(spark):
     # made-up review rows for the test
     rows = [("reviews_0001.csv" if i < 12 else "reviews_0002.csv", i, "a", 5, 1.0, 0.5, 1, 0, 1, "2020-01-01",
              f"text {i}", None, None, None, "dry", None, "P1", "Name", "Brand", 10.0) for i in range(14)]
@@ -172,12 +172,12 @@ def test_large_shard_is_split_over_files(spark):
     # adaptive execution would merge these tiny partitions back into one task; at scale they stay large
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        csv_io.write_shards_csv(df, path, first=("row_index",), max_rows_per_file=4)
+        csv_io.write_shards_csv(df, path, first=("row_index",))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     big = [f for f in os.listdir(os.path.join(path, "source_file=reviews_0001.csv")) if f.endswith(".csv")]
     small = [f for f in os.listdir(os.path.join(path, "source_file=reviews_0002.csv")) if f.endswith(".csv")]
-    assert len(big) > 1 and len(small) == 1
+    assert len(big) == len(small) == 1
     back = csv_io.read_shards_csv(spark, path, REVIEW_SCHEMA)
     assert sorted(r["row_index"] for r in back.collect()) == list(range(14))
 

@@ -104,18 +104,15 @@ def test_vocabulary_and_term_counts_match_python(spark, tables):
     assert sum(r["n"] for r in counts) == sum(sum(1 for t in toks if t in vocab) for toks in docs)
 
 
-def test_join_based_cleaning_equals_inline_cleaning(spark, tables):
-    from pyspark.sql import functions as F
-
+def test_large_noun_dictionary_gives_the_same_tokens(spark, tables):
     from revlens.operators import text as X
     d, _, _, _, _ = tables
     stops, lemmas, exc = text_jobs._word_lists(spark, d)
-    base = X.tokenize_reviews(spark.read.parquet(f"{d}/reviews.parquet").select("source_file", "row_index", "review_text"))
-    inline = X.clean_tokens(base, "tokens", X.load_word_lists(stops, lemmas, exc))
-    joined = X.clean_tokens_joined(base, "tokens", stops, lemmas, exc)
-    a = inline.select("source_file", "row_index", "review_text", F.col("tokens"))
-    b = joined.select("source_file", "row_index", "review_text", F.col("tokens"))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    base = X.tokenize_reviews(spark.read.parquet(f"{d}/reviews.parquet").select("source_file", "row_index", "review_text").limit(300))
+    # made-up nouns for the test that no review has
+    many = lemmas.select("lemma").union(spark.range(150_000).selectExpr("concat('zzq', id) as lemma"))
+    small, large = (X.clean_tokens(base, "tokens", X.load_word_lists(stops, nouns, exc)) for nouns in (lemmas, many))
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
 
 def test_top_terms_by_sentiment_match_python(spark, tables):
