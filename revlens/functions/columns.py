@@ -102,3 +102,14 @@ def stars(rating: str | Column, full: str = "★", empty: str = "☆") -> Column
 def percent_text(c: str | Column, digits: int = 1) -> Column:
     """'87.5%' style text of ``100 * c`` rounded half-to-even."""
     return F.format_string(f"%.{digits}f%%", round_half_even(col_(c) * F.lit(100.0), digits))
+
+
+def fingerprint(columns: Sequence[str | Column]) -> Column:
+    """A 128-bit fingerprint of a row's content, as a struct of two hashes.
+
+    Spark's hash passes over nulls, so which columns are null is hashed too:
+    a value that moves to the next column changes the fingerprint.
+    """
+    cols = [col_(c) for c in columns]
+    nulls = [c.isNull() for c in cols]
+    return F.struct(*[F.xxhash64(F.lit(salt), *nulls, *cols).alias(name) for salt, name in ((1, "a"), (2, "b"))])

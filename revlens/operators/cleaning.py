@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import clip, null_count, strip_ws
+from ..functions.columns import clip, fingerprint, null_count, strip_ws
 
 _INDEX_COLUMN = re.compile(r"^(Unnamed.*|_c[0-9]+)$")
 
@@ -98,6 +98,17 @@ def dedup_rows(df: DataFrame, ignore: Sequence[str] = (), count_col: str | None
     return df.select(*keys).dropDuplicates()
 
 
+def dedup_by_content(df: DataFrame, smallest: str) -> DataFrame:
+    """One row per distinct combination of all columns but ``smallest``, which keeps its least value.
+
+    Rows meet by fingerprint, not by their columns, so a column that nobody
+    reads afterwards is never shuffled.
+    """
+    content = [c for c in df.columns if c != smallest]
+    groups = df.withColumn("_content", fingerprint(content)).groupBy("_content")
+    return groups.agg(*[F.first(c).alias(c) for c in content], F.min(smallest).alias(smallest)).drop("_content")
+
+
 def dedup_by_key(df: DataFrame, key: str | Sequence[str], order_by: str,
                  count_col: str | None = None) -> DataFrame:
     """Keep the first row (lowest ``order_by``) for each key.

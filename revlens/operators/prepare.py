@@ -7,14 +7,14 @@ sparse rows, imputes, caps prices and removes repeated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import (clip, cut, flag_as_int, null_count, parse_submission_time,
                                  sentiment_rule, submission_year)
 from ..sources.tables import require_columns
-from .cleaning import dedup_by_key, exact_median
+from .cleaning import dedup_by_content, dedup_by_key
 
 LEAN_COLUMNS = (
     "source_file", "row_index", "author_id", "rating", "is_recommended", "helpfulness",
@@ -76,32 +76,39 @@ def join_all_listings(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*P.REVIEW_COLUMNS, *P.FULL_PRODUCT_ATTRIBUTES)
 
 
-def drop_sparse_joined(joined: DataFrame, null_limit: int = 12, count_col: str | None = None) -> DataFrame:
-    """Rows of the joined table with fewer than ``null_limit`` nulls among its 35 columns."""
-    n = null_count(list(P.REVIEW_COLUMNS) + list(P.FULL_PRODUCT_ATTRIBUTES))
-    if count_col:
-        return joined.withColumn(count_col, n.cast("int")).where(F.col(count_col) < null_limit)
-    return joined.where(n < null_limit)
-
-
-def impute_full(kept: DataFrame) -> DataFrame:
-    """Fill nulls with the batch defaults and helpfulness with its exact median, then cap price."""
-    median = F.broadcast(exact_median(kept, "helpfulness").withColumnRenamed("median", "_median"))
-    out = kept.crossJoin(median)
-    fills = P.FULL_FILLS
-    cols = []
-    for c in kept.columns:
-        if c == "helpfulness":
-            cols.append(F.coalesce(F.col(c), F.col("_median")).alias(c))
-        elif c == "is_recommended":
-            cols.append(flag_as_int(c, 0).alias(c))
-        elif c in fills:
-            cols.append(F.coalesce(F.col(c), F.lit(fills[c])).alias(c))
-        elif c == "price_usd":
-            cols.append(clip(c, 0.0, 500.0).alias(c))
-        else:
-            cols.append(F.col(c))
-    return out.select(*cols)
+def join_stats(reviews: DataFrame, products: DataFrame, null_limit: int = 12) -> DataFrame:
+    """One row about the join of reviews and listings: its rows, those it keeps, their median helpfulness.
+
+    A row is kept when fewer than ``null_limit`` of its 35 columns are null.
+    Reviews are counted per product, helpfulness and number of nulls before
+    they meet the catalogue, so a best-selling product is a few rows there.
+    """
+    facts = (reviews.groupBy("product_id", "helpfulness", null_count(P.REVIEW_COLUMNS).alias("_review_nulls"))
+             .agg(F.count(F.lit(1)).alias("_reviews")))
+    listings = (products.groupBy("product_id", null_count(P.FULL_PRODUCT_ATTRIBUTES).alias("_listing_nulls"))
+                .agg(F.count(F.lit(1)).alias("_listings")))
+    joined = facts.join(listings, "product_id", "left").select(
+        "helpfulness", (F.col("_reviews") * F.coalesce("_listings", F.lit(1))).alias("_rows"),
+        (_joined_nulls() < null_limit).alias("_kept"))
+    kept = joined.where("_kept").agg(F.sum("_rows").alias("kept"),
+                                     F.percentile("helpfulness", F.lit(0.5), F.col("_rows")).alias("median_helpfulness"))
+    return joined.agg(F.sum("_rows").alias("joined")).crossJoin(kept)
+
+
+def _joined_nulls() -> Column:
+    """Nulls of a joined row; a review without a listing lacks every catalogue attribute."""
+    return F.col("_review_nulls") + F.coalesce("_listing_nulls", F.lit(len(P.FULL_PRODUCT_ATTRIBUTES)))
+
+
+def _filled(column: str) -> Column:
+    """A column with the batch study's constant in place of nulls; flags become 0 or 1, prices are capped."""
+    if column == "is_recommended":
+        return flag_as_int(column, P.FULL_FILLS[column]).alias(column)
+    if column == "price_usd":
+        return clip(column, 0.0, 500.0).alias(column)
+    if column in P.FULL_FILLS:
+        return F.coalesce(F.col(column), F.lit(P.FULL_FILLS[column])).alias(column)
+    return F.col(column)
 
 
 def full_derivations(df: DataFrame) -> DataFrame:
@@ -113,20 +120,27 @@ def full_derivations(df: DataFrame) -> DataFrame:
 
 
 def prepare_reviews_full(reviews: DataFrame, products: DataFrame, null_limit: int = 12,
-                         observe: dict | None = None) -> DataFrame:
-    """The batch cleaning pipeline, in order: join, row drop, fills, cap, de-duplication, derivations.
-
-    ``observe`` (optional) maps a step name to a ``pyspark.sql.Observation``;
-    the row counts after loading, joining, dropping and de-duplicating are then
-    collected during whatever action runs the plan, at no extra pass.
+                         stats: DataFrame | None = None) -> DataFrame:
+    """The cleaned batch table: every review with every listing of its product, each distinct row once.
+
+    Rows with ``null_limit`` or more nulls go, nulls are filled, prices capped,
+    then repeated rows removed.  A joined row is a review's content next to a
+    listing's content, so both sides are made distinct before the join, each
+    with the fewest nulls that any of its copies had, and the join repeats
+    nothing.  Columns that the caller does not use are neither shuffled nor
+    compared.  ``stats`` takes a stored result of :func:`join_stats`.
     """
-    obs = observe or {}
-
-    def counted(df: DataFrame, step: str) -> DataFrame:
-        return df.observe(obs[step], F.count(F.lit(1)).alias("rows")) if step in obs else df
-
-    loaded = counted(reviews, "loaded")
-    joined = counted(join_all_listings(loaded, products), "joined")
-    kept = counted(drop_sparse_joined(joined, null_limit), "kept")
-    deduped = counted(impute_full(kept).dropDuplicates(), "deduplicated")
-    return full_derivations(deduped).select(*FULL_COLUMNS)
+    require_columns(reviews, P.REVIEW_COLUMNS, "reviews")
+    require_columns(products, ("product_id", *P.FULL_PRODUCT_ATTRIBUTES), "products")
+    stats = join_stats(reviews, products, null_limit) if stats is None else stats
+    helpfulness = F.coalesce("helpfulness", "median_helpfulness").alias("helpfulness")
+    facts = (reviews.select(*P.REVIEW_COLUMNS, null_count(P.REVIEW_COLUMNS).alias("_review_nulls"))
+             .crossJoin(F.broadcast(stats.select("median_helpfulness")))          # one row
+             .select(*[helpfulness if c == "helpfulness" else _filled(c) for c in P.REVIEW_COLUMNS], "_review_nulls"))
+    listings = products.select("product_id", *[_filled(c) for c in P.FULL_PRODUCT_ATTRIBUTES],
+                               null_count(P.FULL_PRODUCT_ATTRIBUTES).alias("_listing_nulls"))
+    joined = (dedup_by_content(facts, "_review_nulls")
+              .join(dedup_by_content(listings, "_listing_nulls"), "product_id", "left")
+              .where(_joined_nulls() < null_limit))
+    filled = joined.select(*P.REVIEW_COLUMNS, *[_filled(c) for c in P.FULL_PRODUCT_ATTRIBUTES])
+    return full_derivations(filled).select(*FULL_COLUMNS)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import clip, cut, parse_submission_time, sentiment_rule
 from ..operators import cleaning as C
-from ..operators.prepare import (first_listing, join_all_listings, prepare_reviews_full as full_pipeline)
+from ..operators.prepare import first_listing, join_all_listings, join_stats, prepare_reviews_full as full_pipeline
 from ..operators.profile import missing_summary, preview_rows
 from ..sources.tables import output_path
 from . import catalog
+from .io_jobs import require_shards
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +28,24 @@ def prepare_reviews_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def prepare_reviews_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch load: join every listing, drop sparse rows, impute, cap, de-duplicate, derive.
+def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[str] = P.REVIEW_SHARDS) -> DataFrame:
+    """Batch load: join every listing, drop sparse rows, impute, cap, de-duplicate, derive; written as a table.
 
-    Row counts after loading, joining, the row drop and de-duplication are
-    observed while the cleaned table is written (no extra pass), then logged
-    together with the remaining nulls per column.
+    A shard of ``shards`` without any review is an error.  Row counts after
+    loading, joining, the row drop and de-duplication are logged, and so are
+    the remaining nulls per column.
     """
-    steps = ("loaded", "joined", "kept", "deduplicated")
-    obs = {s: Observation(s) for s in steps}
-    df = full_pipeline(catalog.reviews(spark, data_dir), catalog.products(spark, data_dir), observe=obs)
+    reviews, products = catalog.reviews(spark, data_dir), catalog.products(spark, data_dir)
+    require_shards(reviews, shards)
+    stats = join_stats(reviews, products)
+    known = stats.first()                     # one row, used again below instead of a second pass
+    cleaned = full_pipeline(reviews, products, stats=spark.createDataFrame([known], stats.schema))
     path = output_path(spark, "prepared_full")
-    df.write.mode("errorifexists").parquet(path)
-    for s in steps:
-        log.info("prepare_reviews_full rows after %s: %s", s, obs[s].get.get("rows"))
+    cleaned.write.mode("errorifexists").parquet(path)
     cleaned = spark.read.parquet(path)
+    for step, rows in (("loading", reviews.count()), ("joining", known["joined"]),
+                       ("the row drop", known["kept"]), ("de-duplication", cleaned.count())):
+        log.info("prepare_reviews_full rows after %s: %s", step, rows)
     for r in missing_summary(cleaned).collect():
         log.info("prepare_reviews_full remaining nulls in %s: %s", r["column_name"], r["missing_count"])
     return cleaned

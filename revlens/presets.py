@@ -36,6 +36,8 @@ REVIEW_COLUMNS = (
     "review_title", "skin_tone", "eye_color", "skin_type", "hair_color", "product_id",
     "product_name", "brand_name", "price_usd",
 )
+# The shards of a complete review export.
+REVIEW_SHARDS = tuple(f"reviews_{i:04d}.csv" for i in range(5))
 REVIEW_IDENTITY = ("source_file", "row_index")
 
 # Catalogue attributes the batch study attaches to every review.
