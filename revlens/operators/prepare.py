@@ -90,9 +90,9 @@ def join_stats(reviews: DataFrame, products: DataFrame, null_limit: int = 12) ->
     joined = facts.join(listings, "product_id", "left").select(
         "helpfulness", (F.col("_reviews") * F.coalesce("_listings", F.lit(1))).alias("_rows"),
         (_joined_nulls() < null_limit).alias("_kept"))
-    kept = joined.where("_kept").agg(F.sum("_rows").alias("kept"),
-                                     F.percentile("helpfulness", F.lit(0.5), F.col("_rows")).alias("median_helpfulness"))
-    return joined.agg(F.sum("_rows").alias("joined")).crossJoin(kept)
+    return joined.agg(
+        F.sum("_rows").alias("joined"), F.sum(F.when(F.col("_kept"), F.col("_rows"))).alias("kept"),
+        F.percentile(F.when(F.col("_kept"), F.col("helpfulness")), F.lit(0.5), F.col("_rows")).alias("median_helpfulness"))
 
 
 def _joined_nulls() -> Column:

@@ -2,8 +2,8 @@
 
 The weighted recommender is written once, for a table of requests: one
 request is simply a one-row table.  Reviews are first reduced to one row per
-(segment, product group); only those small rows meet the requests, so the
-request join never sees review-sized data and a best-selling product is
+(segment, product group); only those small rows meet the catalogue and the
+requests, so no join sees review-sized data and a best-selling product is
 pre-aggregated map-side instead of landing whole in one task.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import percent_text, round_half_even, stars
+from ..functions.columns import flag_as_int, percent_text, round_half_even, stars
 from .cleaning import normalized_segment
 from .prepare import first_listing
 
@@ -79,26 +79,33 @@ def request_frame(spark: SparkSession, skin_type: str, budget: float = 50.0, cat
                                  REQUEST_SCHEMA)
 
 
-def segment_metrics(enriched: DataFrame, products: DataFrame, min_reviews: int = 3) -> DataFrame:
+LISTING_ATTRIBUTES = ("loves_count", "primary_category", "out_of_stock", "is_exclusive")
+
+
+def listed_metrics(reviews: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The metrics of :func:`product_metrics` with the first listing's attributes, from unjoined reviews.
+
+    The listing depends on the product alone, so reviews are reduced to one row
+    per product group (and ``by``) first, and only those rows are joined.
+    """
+    keys = [*by, *[k for k in PRODUCT_GROUP if k not in LISTING_ATTRIBUTES]]
+    facts = reviews.select(*keys, "rating", flag_as_int("is_recommended", 0).alias("is_recommended"))
+    groups = facts.dropna(subset=keys).groupBy(*keys).agg(
+        F.avg("rating").alias("avg_rating"), F.count("rating").alias("review_count"),
+        F.avg("is_recommended").alias("rec_rate"), F.count(F.lit(1)).alias("n_rows"))
+    listings = first_listing(products, LISTING_ATTRIBUTES).drop("file_row").where(F.col("primary_category").isNotNull())
+    return groups.join(listings, "product_id")
+
+
+def segment_metrics(reviews: DataFrame, products: DataFrame, min_reviews: int = 3) -> DataFrame:
     """Per (normalised skin type, product group): the recommender metrics and first-listing flags.
 
     This is the only step that reads review rows.  Groups below the support
     threshold can never qualify for any request and are dropped here.
     """
-    seg = enriched.withColumn("_segment", normalized_segment("skin_type"))
-    flag_cols = ("out_of_stock", "is_exclusive")
-    if all(c in enriched.columns for c in flag_cols):
-        # The interactive table already carries the first listing's flags, constant per product id.
-        keys = ["_segment", *PRODUCT_GROUP]
-        nonnull = F.lit(True)
-        for k in keys:
-            nonnull = nonnull & F.col(k).isNotNull()
-        metrics = seg.where(nonnull).groupBy(*keys).agg(*_metric_aggs(False), *[F.max(c).alias(c) for c in flag_cols])
-        return metrics.where(F.col("review_count") >= min_reviews)
-    metrics = product_metrics(seg, ["_segment", *PRODUCT_GROUP], with_rows=False)
-    metrics = metrics.where(F.col("review_count") >= min_reviews)
-    flags = first_listing(products, flag_cols).drop("file_row")
-    return metrics.join(flags, on="product_id", how="left")
+    segment = normalized_segment(F.coalesce("skin_type", F.lit("Unknown")))
+    metrics = listed_metrics(reviews.withColumn("_segment", segment), products, by=["_segment"])
+    return metrics.where(F.col("review_count") >= min_reviews)
 
 
 def price_bucket(price) -> F.Column:
@@ -112,58 +119,71 @@ def price_bucket(price) -> F.Column:
     return F.floor(F.log2(F.lit(1.0) + F.greatest(p, F.lit(0.0))) * F.lit(4.0)).cast("int")
 
 
-def recommend_batch(enriched: DataFrame, products: DataFrame, requests: DataFrame,
+# What a list of recommendations depends on, besides its length.
+QUESTION = ("segment", "budget", "category", "min_rating", "only_recommended", "exclude_out_of_stock", "exclusive_only")
+
+
+def matching_products(questions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every question with every candidate that satisfies it."""
+    q = questions.withColumn("_req_bucket", F.explode(F.sequence(F.lit(0), price_bucket("budget"))))
+    c = candidates.withColumn("_bucket", price_bucket("price_usd"))
+    return q.join(c, (q["segment"] == c["_segment"])
+                  & (q["_req_bucket"] == c["_bucket"])
+                  & (c["price_usd"] <= q["budget"])
+                  & ((q["category"] == F.lit("All")) | (c["primary_category"] == q["category"]))
+                  & (c["avg_rating"] >= q["min_rating"])
+                  & (~q["only_recommended"] | (c["rec_rate"] >= F.lit(HIGHLY_RECOMMENDED)))
+                  & (~q["exclude_out_of_stock"] | ~c["out_of_stock"].eqNullSafe(F.lit(1)))
+                  & (~q["exclusive_only"] | (c["is_exclusive"] == F.lit(1))))
+
+
+def rank_products(questions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The scored products of every question, ranked from 1.
+
+    score = 0.5 avg_rating + 0.3 rec_rate + 0.2 loves_count / M, with M the
+    largest loves count among the question's products (null score when M is 0
+    or null).  M comes from an aggregate of its own, combined before the
+    shuffle, so that a caller's limit on the rank also applies before it.
+    """
+    most = matching_products(questions, candidates).groupBy(*QUESTION).agg(F.max("loves_count").alias("_most"))
+    matches = matching_products(most, candidates)
+    score = (F.lit(0.5) * F.col("avg_rating") + F.lit(0.3) * F.col("rec_rate")
+             + F.lit(0.2) * F.col("loves_count") / F.col("_most"))
+    order = Window.partitionBy(*QUESTION).orderBy(F.col("score").desc_nulls_last(), *PRODUCT_GROUP)
+    return (matches.withColumn("score", F.when(F.col("_most") != 0, score))
+            .withColumn("rank", F.row_number().over(order)))
+
+
+def recommend_batch(reviews: DataFrame, products: DataFrame, requests: DataFrame,
                     min_reviews: int = 3) -> DataFrame:
     """Answer every request with its ranked product list (weighted rule).
 
     Per request: candidates in its segment within budget (and category),
     avg_rating >= min_rating, review_count >= ``min_reviews`` (and
     rec_rate >= 0.70 when only recommended products are wanted), stock and
-    exclusivity filters from the first listing.  score = 0.5 avg_rating +
-    0.3 rec_rate + 0.2 loves_count / M, with M the request's largest loves
-    count over its remaining candidates (null score when M is 0 or null).
+    exclusivity filters from the first listing, scored and ranked by
+    :func:`rank_products`.
 
-    The requests table is small relative to reviews; Spark broadcasts it when
-    its size allows, otherwise joins on (segment, price band), which spreads a
-    large segment over many partitions.
+    Requests that differ only in their length ask the same question, which is
+    answered once, as far as the longest list needs.
     """
-    cands = segment_metrics(enriched, products, min_reviews).withColumn("_bucket", price_bucket("price_usd"))
-    req = requests.select(
-        "request_id", F.lower(F.col("skin_type")).alias("_req_segment"), "budget", "category",
-        "min_rating", "top_n", "only_recommended", "exclude_out_of_stock", "exclusive_only",
-        F.explode(F.sequence(F.lit(0), price_bucket("budget"))).alias("_req_bucket"))
-    cond = ((cands["_segment"] == req["_req_segment"])
-            & (cands["_bucket"] == req["_req_bucket"])
-            & (cands["price_usd"] <= req["budget"])
-            & ((req["category"] == F.lit("All")) | (cands["primary_category"] == req["category"]))
-            & (cands["avg_rating"] >= req["min_rating"])
-            & (~req["only_recommended"] | (cands["rec_rate"] >= F.lit(HIGHLY_RECOMMENDED)))
-            & (~req["exclude_out_of_stock"] | ~cands["out_of_stock"].eqNullSafe(F.lit(1)))
-            & (~req["exclusive_only"] | (cands["is_exclusive"] == F.lit(1))))
-    pairs = cands.join(req, cond, "inner")
-    per_request = Window.partitionBy("request_id")
-    m = F.max("loves_count").over(per_request)
-    scored = pairs.withColumn(
-        "score",
-        F.when(m.isNull() | (m == 0), F.lit(None).cast("double")).otherwise(
-            F.lit(0.5) * F.col("avg_rating") + F.lit(0.3) * F.col("rec_rate")
-            + F.lit(0.2) * F.col("loves_count") / m))
-    order = per_request.orderBy(F.col("score").desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in PRODUCT_GROUP])
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("top_n"))
-    return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), *PRODUCT_GROUP,
-                         "avg_rating", "review_count", "loves_count", "rec_rate", "out_of_stock",
-                         "is_exclusive", "score")
-
-
-def recommend_weighted(enriched: DataFrame, products: DataFrame, segment: str = "dry", budget: float = 50.0,
+    asked = requests.withColumn("segment", F.lower("skin_type")).select("request_id", "top_n", *QUESTION)
+    longest = requests.agg(F.max("top_n")).first()[0] or 0
+    ranked = rank_products(asked.select(*QUESTION).distinct(), segment_metrics(reviews, products, min_reviews))
+    answers = ranked.where(F.col("rank") <= F.lit(longest)).join(asked, list(QUESTION)).where(F.col("rank") <= F.col("top_n"))
+    return answers.select("request_id", F.col("rank").cast("int").alias("rank"), *PRODUCT_GROUP,
+                          "avg_rating", "review_count", "loves_count", "rec_rate", "out_of_stock",
+                          "is_exclusive", "score")
+
+
+def recommend_weighted(reviews: DataFrame, products: DataFrame, segment: str = "dry", budget: float = 50.0,
                        category: str = "All", min_rating: float = 3.5, top_n: int = 8,
                        only_recommended: bool = False, exclude_out_of_stock: bool = True,
                        exclusive_only: bool = False) -> DataFrame:
     """Top products for one segment and budget under the weighted rule (see :func:`recommend_batch`)."""
-    spark = enriched.sparkSession
-    req = request_frame(spark, segment, budget, category, min_rating, top_n, only_recommended,
+    req = request_frame(reviews.sparkSession, segment, budget, category, min_rating, top_n, only_recommended,
                         exclude_out_of_stock, exclusive_only)
-    return recommend_batch(enriched, products, F.broadcast(req)).drop("request_id")
+    return recommend_batch(reviews, products, req).drop("request_id")
 
 
 def recommend_by_rating(enriched: DataFrame, calls: Sequence[tuple[str, float]], top_n: int = 5) -> DataFrame:
@@ -211,3 +231,60 @@ def product_badges(recs: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select("product_id", "price_usd",
                          F.array_join(F.array_compact(labels), ", ").alias("badges"),
                          stars("avg_rating").alias("stars"))
+
+
+def reviewer_recommendations(reviews: DataFrame, products: DataFrame, top_n: int = 8, budget: float = 50.0) -> DataFrame:
+    """For every reviewer, the best products for their skin type that they have not reviewed.
+
+    A reviewer's skin type is the one on most of their lines (then the first by
+    name); reviewers without a known one get nothing.  Products are scored once
+    per skin type.  A reviewer who has reviewed m of the ranked products finds
+    ``top_n`` others among the first ``top_n`` + m, so no more are looked at.
+    """
+    skin = reviews.select("author_id", normalized_segment("skin_type").alias("skin_type"))
+    known = skin.where((F.col("skin_type") != "") & (F.col("skin_type") != "unknown"))
+    lines = known.groupBy("author_id", "skin_type").agg(F.count(F.lit(1)).alias("_n"))
+    reviewers = lines.groupBy("author_id").agg(F.min(F.struct(-F.col("_n"), "skin_type"))["skin_type"].alias("skin_type"))
+
+    question = request_frame(reviews.sparkSession, "", budget).select(*[c for c in QUESTION if c != "segment"])
+    questions = lines.select(F.col("skin_type").alias("segment")).distinct().crossJoin(F.broadcast(question))   # one row
+    ranked = (rank_products(questions, segment_metrics(reviews, products))
+              .select(F.col("segment").alias("skin_type"), F.col("rank").alias("_place"), *PRODUCT_GROUP, "score"))
+
+    seen = (reviews.select("author_id", "product_id").distinct().join(reviewers, "author_id")
+            .join(ranked.select("skin_type", "product_id", "_place"), ["skin_type", "product_id"])
+            .select("author_id", "_place"))
+    depth = reviewers.join(seen.groupBy("author_id").agg(F.count(F.lit(1)).alias("_seen")), "author_id", "left")
+    places = depth.select("author_id", "skin_type", F.explode(
+        F.sequence(F.lit(1), F.lit(top_n) + F.coalesce("_seen", F.lit(0)).cast("int"))).alias("_place"))
+    fresh = places.join(seen, ["author_id", "_place"], "left_anti").join(ranked, ["skin_type", "_place"])
+    order = Window.partitionBy("author_id").orderBy("_place")
+    return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+            .select("author_id", "skin_type", "rank", *PRODUCT_GROUP, "score"))
+
+
+def also_recommended(reviews: DataFrame, top_n: int = 5, min_both: int = 3) -> DataFrame:
+    """For each product, the others that the same reviewers recommend most often.
+
+    similarity = reviewers who recommend both / sqrt(reviewers of one * reviewers
+    of the other).  Products with fewer than ``min_both`` recommending reviewers
+    can have no partner and go before reviewers' products are paired.
+    """
+    liked = (reviews.where((F.col("is_recommended") == 1) & F.col("product_id").isNotNull() & F.col("author_id").isNotNull())
+             .select("author_id", "product_id").distinct())
+    fans = liked.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_fans")).where(F.col("n_fans") >= min_both)
+    liked = liked.join(fans.select("product_id"), "product_id", "left_semi")
+    other = liked.withColumnRenamed("product_id", "related_product_id")
+    both = (liked.join(other, "author_id").where(F.col("product_id") < F.col("related_product_id"))
+            .groupBy("product_id", "related_product_id").agg(F.count(F.lit(1)).alias("n_both"))
+            .where(F.col("n_both") >= min_both))
+    pairs = (both.join(fans, "product_id")
+             .join(fans.select(F.col("product_id").alias("related_product_id"), F.col("n_fans").alias("_related_fans")),
+                   "related_product_id")
+             .withColumn("similarity", F.col("n_both") / F.sqrt(F.col("n_fans").cast("double") * F.col("_related_fans"))))
+    ends = F.array(F.struct("product_id", "related_product_id"),
+                   F.struct(F.col("related_product_id").alias("product_id"), F.col("product_id").alias("related_product_id")))
+    directed = pairs.select("n_both", "similarity", F.inline(ends))
+    order = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "related_product_id")
+    return (directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+            .select("product_id", "rank", "related_product_id", "n_both", "similarity"))

@@ -15,33 +15,33 @@ from revlens.operators.cleaning import dedup_by_key
 from revlens.plans.io_jobs import REVIEW_SCHEMA
 from revlens.sources import csv_io
 
-ENRICHED = ("skin_type string, product_id string, product_name string, brand_name string, price_usd double, "
-            "primary_category string, rating int, loves_count long, is_recommended int")
+REVIEWS = ("skin_type string, product_id string, product_name string, brand_name string, price_usd double, "
+            "rating int, is_recommended int")
 PRODUCTS = ("product_id string, file_row long, out_of_stock int, is_exclusive int, limited_edition int, "
-            "new int, online_only int")
+            "new int, online_only int, loves_count long, primary_category string")
 
 
 def planted(spark):
     # made-up reviews and catalogue listings for the test
     rows = []
     for r, rec in [(5, 1), (5, 1), (4, 1)]:
-        rows.append(("dry", "A", "Alpha", "Brand", 20.0, "Skincare", r, 100, rec))
+        rows.append(("dry", "A", "Alpha", "Brand", 20.0, r, rec))
     for r, rec in [(4, 1), (4, 1), (4, 0)]:
-        rows.append((" Dry\t", "B", "Beta", "Brand", 30.0, "Skincare", r, 400, rec))
+        rows.append((" Dry\t", "B", "Beta", "Brand", 30.0, r, rec))
     for r in (5, 5):
-        rows.append(("dry", "C", "Gamma", "Brand", 10.0, "Skincare", r, 900, 1))
+        rows.append(("dry", "C", "Gamma", "Brand", 10.0, r, 1))
     for r in (5, 5, 5):
-        rows.append(("dry", "D", "Delta", "Brand", 15.0, "Skincare", r, 800, 1))
-    rows.append(("oily", "A", "Alpha", "Brand", 20.0, "Skincare", 1, 100, 0))
-    enriched = spark.createDataFrame(rows, ENRICHED)
-    products = spark.createDataFrame([("A", 1, 0, 1, 1, 0, 0), ("B", 2, None, 0, 0, 1, 1), ("C", 3, 0, 0, 0, 0, 0),
-                                      ("D", 4, 1, 0, 0, 0, 0), ("A", 9, 1, 0, 0, 0, 0)], PRODUCTS)
-    return enriched, products
+        rows.append(("dry", "D", "Delta", "Brand", 15.0, r, 1))
+    rows.append(("oily", "A", "Alpha", "Brand", 20.0, 1, 0))
+    reviews = spark.createDataFrame(rows, REVIEWS)
+    listings = [("A", 1, 0, 1, 1, 0, 0, 100), ("B", 2, None, 0, 0, 1, 1, 400), ("C", 3, 0, 0, 0, 0, 0, 900),
+                ("D", 4, 1, 0, 0, 0, 0, 800), ("A", 9, 1, 0, 0, 0, 0, 100)]
+    return reviews, spark.createDataFrame([(*row, "Skincare") for row in listings], PRODUCTS)
 
 
 def test_weighted_recommender_planted_case(spark):
-    enriched, products = planted(spark)
-    out = R.recommend_weighted(enriched, products, "dry", 50.0).orderBy("rank").collect()
+    reviews, products = planted(spark)
+    out = R.recommend_weighted(reviews, products, "dry", 50.0).orderBy("rank").collect()
     assert [r["product_id"] for r in out] == ["A", "B"]
     assert out[0]["score"] == pytest.approx(2.683333, abs=1e-6)
     assert out[1]["score"] == pytest.approx(2.4, abs=1e-9)
@@ -49,12 +49,12 @@ def test_weighted_recommender_planted_case(spark):
 
 
 def test_batch_requests_are_independent(spark):
-    enriched, products = planted(spark)
+    reviews, products = planted(spark)
     reqs = spark.createDataFrame([(1, "dry", 50.0, "All", 3.5, 8, False, True, False),
                                   (2, "Dry", 25.0, "All", 3.5, 8, False, True, False),
                                   (3, "dry ", 50.0, "All", 3.5, 8, False, True, False),
                                   (4, "dry", 50.0, "All", 3.5, 8, True, True, False)], R.REQUEST_SCHEMA)
-    out = R.recommend_batch(enriched, products, reqs).collect()
+    out = R.recommend_batch(reviews, products, reqs).collect()
     by = {}
     for r in out:
         by.setdefault(r["request_id"], []).append((r["rank"], r["product_id"], r["score"]))
@@ -65,9 +65,36 @@ def test_batch_requests_are_independent(spark):
     assert [p for _, p, _ in sorted(by[4])] == ["A"]
 
 
+def test_requests_that_differ_in_length_only(spark):
+    reviews, products = planted(spark)
+    reqs = spark.createDataFrame([(1, "dry", 50.0, "All", 3.5, 1, False, False, False),
+                                  (2, "dry", 50.0, "All", 3.5, 9, False, False, False)], R.REQUEST_SCHEMA)
+    out = R.recommend_batch(reviews, products, reqs)
+    got = sorted((r["request_id"], r["rank"], r["product_id"]) for r in out.collect())
+    assert got == [(1, 1, "D"), (2, 1, "D"), (2, 2, "A"), (2, 3, "B")]
+
+
+def test_reviewers_get_what_they_have_not_reviewed(spark):
+    # made-up reviewers: ann has reviewed the best product, bob none of the ranked ones, cat hides the skin type
+    reviews, products = planted(spark)
+    names = ["ann", "dan", "eve"]
+    lines = [(names[i % 3], *r) for i, r in enumerate(reviews.where("product_id <> 'D'").collect())]
+    lines += [(n, *r) for n, r in zip(["ann", "fay", "gus"], reviews.where("product_id = 'D'").collect())]
+    lines += [("bob", "Dry ", "X", "Other", "Brand", 9.0, 1, 0), ("bob", "oily", "X", "Other", "Brand", 9.0, 1, 0),
+              ("cat", "Unknown", "X", "Other", "Brand", 9.0, 1, 0), ("cat", None, "X", "Other", "Brand", 9.0, 1, 0)]
+    df = spark.createDataFrame(lines, "author_id string, " + REVIEWS)
+    products = products.withColumn("out_of_stock", F.lit(0))
+    got = {}
+    for r in R.reviewer_recommendations(df, products, top_n=2).orderBy("author_id", "rank").collect():
+        got.setdefault(r["author_id"], []).append((r["rank"], r["product_id"]))
+    assert got["bob"] == [(1, "D"), (2, "A")]
+    assert got["fay"] == got["gus"] == [(1, "A"), (2, "B")]
+    assert "D" not in [p for _, p in got.get("ann", [])] and "cat" not in got
+
+
 def test_badges_from_first_listing(spark):
-    enriched, products = planted(spark)
-    recs = R.recommend_weighted(enriched, products, "dry", 50.0)
+    reviews, products = planted(spark)
+    recs = R.recommend_weighted(reviews, products, "dry", 50.0)
     got = {r["product_id"]: (r["badges"], r["stars"]) for r in R.product_badges(recs, products).collect()}
     assert got["A"] == ("Limited Edition, Exclusive", "★★★★★")
     assert got["B"] == ("New, Online Only", "★★★★☆")
@@ -154,8 +181,8 @@ def test_topic_model_finds_planted_topics_and_shares(spark):
 
 
 def test_csv_export_title_cased_headers(spark):
-    enriched, products = planted(spark)
-    recs = R.recommend_weighted(enriched, products, "dry", 50.0)
+    reviews, products = planted(spark)
+    recs = R.recommend_weighted(reviews, products, "dry", 50.0)
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"export-{uuid.uuid4().hex}")
     csv_io.csv_export(recs, path, ["rank", "product_name", "price_usd", "rec_rate"])
     back = spark.read.option("header", "true").csv(path)
