@@ -144,3 +144,18 @@ def prepare_reviews_full(reviews: DataFrame, products: DataFrame, null_limit: in
               .where(_joined_nulls() < null_limit))
     filled = joined.select(*P.REVIEW_COLUMNS, *[_filled(c) for c in P.FULL_PRODUCT_ATTRIBUTES])
     return full_derivations(filled).select(*FULL_COLUMNS)
+
+
+def accepted_lines(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Review lines with a listed product, a valid date and a rating, unchanged."""
+    sound = reviews.where(submission_year("submission_time").isNotNull() & F.col("rating").isNotNull())
+    return sound.join(products.select("product_id"), "product_id", "left_semi").select(*reviews.columns)
+
+
+def quarantined_lines(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per review line and fault: 'unknown product', 'invalid date' or 'missing rating'."""
+    lines = reviews.select("source_file", "row_index", "product_id", "submission_time", "rating")
+    unknown = lines.join(products.select("product_id"), "product_id", "left_anti").withColumn("reason", F.lit("unknown product"))
+    faults = F.array_compact(F.array(F.when(submission_year("submission_time").isNull(), "invalid date"),
+                                     F.when(F.col("rating").isNull(), "missing rating")))
+    return lines.withColumn("reason", F.explode(faults)).unionByName(unknown)

@@ -25,6 +25,8 @@ def lean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_reviews_lean(reviews(spark, data_dir), products(spark, data_dir))
 
 
-def full_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, de-duplicated batch review table."""
+def full_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """The cleaned, de-duplicated batch review table: ``cleaned`` where the caller has it stored, else made anew."""
+    if cleaned is not None:
+        return cleaned
     return prepare_reviews_full(reviews(spark, data_dir), products(spark, data_dir))

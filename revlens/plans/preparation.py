@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from .. import presets as P
 from ..functions.columns import clip, cut, parse_submission_time, sentiment_rule
 from ..operators import cleaning as C
-from ..operators.prepare import first_listing, join_all_listings, join_stats, prepare_reviews_full as full_pipeline
+from ..operators.prepare import (accepted_lines, first_listing, join_all_listings, join_stats,
+                                 prepare_reviews_full as full_pipeline, quarantined_lines)
 from ..operators.profile import missing_summary, preview_rows
 from ..sources.tables import output_path
 from . import catalog
@@ -28,7 +29,8 @@ def prepare_reviews_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[str] = P.REVIEW_SHARDS) -> DataFrame:
+def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[str] = P.REVIEW_SHARDS,
+                         path: str | None = None) -> DataFrame:
     """Batch load: join every listing, drop sparse rows, impute, cap, de-duplicate, derive; written as a table.
 
     A shard of ``shards`` without any review is an error.  Row counts after
@@ -40,7 +42,7 @@ def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[st
     stats = join_stats(reviews, products)
     known = stats.first()                     # one row, used again below instead of a second pass
     cleaned = full_pipeline(reviews, products, stats=spark.createDataFrame([known], stats.schema))
-    path = output_path(spark, "prepared_full")
+    path = path or output_path(spark, "prepared_full")
     cleaned.write.mode("errorifexists").parquet(path)
     cleaned = spark.read.parquet(path)
     for step, rows in (("loading", reviews.count()), ("joining", known["joined"]),
@@ -51,6 +53,18 @@ def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[st
     return cleaned
 
 
+def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store delivered lines as accepted or quarantined, before the batch load drops or mislabels them.
+
+    Returns the quarantined lines, one row per fault.
+    """
+    reviews, products = catalog.reviews(spark, data_dir), catalog.products(spark, data_dir)
+    folder = output_path(spark, "review_intake")
+    accepted_lines(reviews, products).write.mode("errorifexists").parquet(f"{folder}/accepted")
+    quarantined_lines(reviews, products).write.mode("errorifexists").parquet(f"{folder}/quarantined")
+    return spark.read.parquet(f"{folder}/quarantined")
+
+
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue without its known sparse columns and leftover index columns."""
     return C.prune_columns(catalog.products(spark, data_dir), drop=P.SPARSE_PRODUCT_COLUMNS)

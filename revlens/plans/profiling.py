@@ -22,14 +22,14 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.overview_kpis(catalog.products(spark, data_dir), catalog.reviews(spark, data_dir))
 
 
-def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_summary(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Nulls left per column of the cleaned batch table."""
-    return A.missing_summary(catalog.full_reviews(spark, data_dir))
+    return A.missing_summary(catalog.full_reviews(spark, data_dir, cleaned))
 
 
-def describe_review_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_review_numeric(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Summary statistics of nine numeric columns of the cleaned batch table."""
-    return A.describe_numeric(catalog.full_reviews(spark, data_dir), REVIEW_NUMERIC)
+    return A.describe_numeric(catalog.full_reviews(spark, data_dir, cleaned), REVIEW_NUMERIC)
 
 
 def describe_product_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,25 +37,25 @@ def describe_product_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.describe_numeric(catalog.products(spark, data_dir), PRODUCT_NUMERIC)
 
 
-def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_tables(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Counts and shares of skin type, sentiment, rating, price tier and the ten largest categories."""
-    df = catalog.full_reviews(spark, data_dir)
+    df = catalog.full_reviews(spark, data_dir, cleaned)
     out = A.frequency_tables(
         df, ["skin_type", "sentiment_label", "rating", "price_tier", "primary_category"],
         zero_fill={"price_tier": P.PRICE_TIERS_FULL.labels}, top={"primary_category": 10})
     return out.select("variable", "level", "n", "pct")
 
 
-def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_brands(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The ten brands with the most cleaned reviews."""
-    top = A.top_k_values(catalog.full_reviews(spark, data_dir), "brand_name", 10)
+    top = A.top_k_values(catalog.full_reviews(spark, data_dir, cleaned), "brand_name", 10)
     ranked = A.rank_rows(top, [F.col("n").desc(), F.col("brand_name")])
     return ranked.select("rank", "brand_name", F.col("n").alias("n_reviews"))
 
 
-def top_demographic_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_demographic_values(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The six most common known eye and hair colours."""
-    df = catalog.full_reviews(spark, data_dir)
+    df = catalog.full_reviews(spark, data_dir, cleaned)
     parts = [A.top_k_values(df, c, 6, exclude="Unknown").select(F.lit(c).alias("variable"),
                                                                 F.col(c).alias("value"), "n")
              for c in ("eye_color", "hair_color")]
@@ -68,22 +68,22 @@ def skin_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rank_rows(vals, [F.col("skin_type")], "position").select("position", "skin_type")
 
 
-def yearly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_rating_trend(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Per year: count and mean of ratings, all years (full) and after 2000 (lean)."""
-    full = A.yearly_trend(catalog.full_reviews(spark, data_dir)).withColumn("preset", F.lit("full"))
+    full = A.yearly_trend(catalog.full_reviews(spark, data_dir, cleaned)).withColumn("preset", F.lit("full"))
     lean = A.yearly_trend(catalog.lean_reviews(spark, data_dir), after_year=2000).withColumn("preset", F.lit("lean"))
     return full.unionByName(lean).select("preset", "submission_year", "review_count", "avg_rating")
 
 
-def recommend_rate_by_skin_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_rate_by_skin_type(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Recommendation rate (%) per known skin type, highest first."""
-    rates = A.rate_by_group(catalog.full_reviews(spark, data_dir), "skin_type", "is_recommended")
+    rates = A.rate_by_group(catalog.full_reviews(spark, data_dir, cleaned), "skin_type", "is_recommended")
     return A.rank_rows(rates, [F.col("rate_pct").desc(), F.col("skin_type")]).select("rank", "skin_type", "n", "rate_pct")
 
 
-def most_loved_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_loved_products(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Ten product names with the highest loves count among reviewed products."""
-    return A.top_k_groups(catalog.full_reviews(spark, data_dir), "product_name", "loves_count", 10)
+    return A.top_k_groups(catalog.full_reviews(spark, data_dir, cleaned), "product_name", "loves_count", 10)
 
 
 def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +94,9 @@ def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(rank.alias("rank"), "*")
 
 
-def skin_type_recommend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def skin_type_recommend_crosstab(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Zero-filled counts of known skin type by recommendation."""
-    df = filter_known(catalog.full_reviews(spark, data_dir), "skin_type")
+    df = filter_known(catalog.full_reviews(spark, data_dir, cleaned), "skin_type")
     return A.crosstab(df, "skin_type", "is_recommended")
 
 
@@ -107,9 +107,9 @@ def exclusive_rating_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFr
     return A.crosstab(df, "is_exclusive", "rating_tier")
 
 
-def correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_pairwise(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Pearson matrix of eight measures, each pair on its complete rows."""
-    out = A.correlation_matrix(catalog.full_reviews(spark, data_dir), P.CORRELATION_VARIABLES)
+    out = A.correlation_matrix(catalog.full_reviews(spark, data_dir, cleaned), P.CORRELATION_VARIABLES)
     return out.withColumnRenamed("n", "n_pairs")
 
 
@@ -119,6 +119,22 @@ def correlation_listwise(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("n", "n_rows")
 
 
+PROFILE_NUMERIC = ("rating", "price_usd", "loves_count", "helpfulness", "total_feedback_count",
+                   "total_pos_feedback_count", "total_neg_feedback_count")
+PROFILE_CATEGORIES = ("skin_type", "eye_color", "hair_color", "sentiment_label", "primary_category", "price_tier")
+
+
+def interactive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary figures of seven numeric and frequencies of six categorical columns of the interactive table."""
+    df = catalog.lean_reviews(spark, data_dir)
+    figures = A.describe_numeric(df, PROFILE_NUMERIC).withColumnRenamed("column_name", "variable")
+    levels = A.frequency_tables(df, PROFILE_CATEGORIES, zero_fill={
+        "sentiment_label": P.SENTIMENT_BINS.labels, "price_tier": P.PRICE_TIERS_LEAN.labels})
+    out = figures.withColumn("level", F.lit("all")).unionByName(levels, allowMissingColumns=True)
+    return out.select("variable", "level", "n", "pct", "mean", "sd", "min", "q25", "q50", "q75", "max",
+                      "skewness", "kurtosis")
+
+
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty equal-width catalogue price bins with mean and median markers."""
     return A.histogram(catalog.products(spark, data_dir), "price_usd", 50)

@@ -35,9 +35,9 @@ def recommend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
                                 **WEIGHTED_DEFAULTS)
 
 
-def recommend_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_by_rating(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The rating-first recommender of the batch study for oily at $50, dry at $80 and combination at $50."""
-    return R.recommend_by_rating(catalog.full_reviews(spark, data_dir), RATING_CALLS, top_n=5)
+    return R.recommend_by_rating(catalog.full_reviews(spark, data_dir, cleaned), RATING_CALLS, top_n=5)
 
 
 def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

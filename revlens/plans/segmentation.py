@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import segments as M
+from ..sources.tables import output_path
 from . import catalog
 
 ZCOLS = ("z_rating", "z_price", "z_loves")
@@ -45,10 +46,18 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pca_variance(_z(spark, data_dir), ZCOLS, 0.95)
 
 
-def product_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise, cluster into three segments and project on two components, per listing."""
+def product_segmentation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Standardise, cluster into three segments and project on two components, per listing.
+
+    The elbow sweep over k = 2..9 is stored beside the segments, as table ``elbow``.
+    """
+    path = path or output_path(spark, "product_segmentation")
     z = _z(spark, data_dir).persist()
+    M.elbow_curve(z, ZCOLS, range(2, 10), n_init=10).write.mode("errorifexists").parquet(f"{path}/elbow")
     seg = M.kmeans_segments(z, ZCOLS, k=3, n_init=10).select("file_row", "cluster")
     pcs = M.pca_project(z, ZCOLS, 2)
-    return (z.select("file_row", "product_id", "rating", "price_usd", "loves_count", *ZCOLS)
-            .join(seg, "file_row").join(pcs.drop("product_id"), "file_row"))
+    out = (z.select("file_row", "product_id", "rating", "price_usd", "loves_count", *ZCOLS)
+           .join(seg, "file_row").join(pcs.drop("product_id"), "file_row"))
+    out.write.mode("errorifexists").parquet(f"{path}/segments")
+    z.unpersist()
+    return spark.read.parquet(f"{path}/segments")

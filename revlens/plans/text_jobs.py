@@ -76,9 +76,9 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.corpus_stats(stored_corpus(spark, data_dir))
 
 
-def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty most frequent cleaned terms per sentiment label."""
-    return X.top_terms(corpus(spark, data_dir), "sentiment_label", 20).select("sentiment_label", "term", "n")
+def top_terms_by_sentiment(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Twenty most frequent cleaned terms per sentiment label; ``cleaned`` takes a stored corpus."""
+    return X.top_terms(corpus(spark, data_dir) if cleaned is None else cleaned, "sentiment_label", 20).select("sentiment_label", "term", "n")
 
 
 def term_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,10 @@ def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.doc_term_counts(c, X.build_vocabulary(c))
 
 
-def _fitted(spark: SparkSession, data_dir: str):
+def _fitted(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """The stored corpus and its topic model: the one stored at ``model_path``, or a newly fitted one."""
     c = stored_corpus(spark, data_dir)
-    model = L.fit_topic_model(c, k=5, passes=15, seed=42)
+    model = L.load_topic_model(model_path) if model_path else L.fit_topic_model(c, k=5, passes=15, seed=42)
     return c, model
 
 
@@ -113,33 +114,33 @@ def topic_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.topic_terms(L.load_topic_model(path), spark, 15).withColumn("model_path", F.lit(path))
 
 
-def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_keywords(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fifteen heaviest terms per topic, comma-joined."""
-    _, model = _fitted(spark, data_dir)
+    _, model = _fitted(spark, data_dir, model_path)
     return L.topic_keywords(model, spark, 15)
 
 
-def topic_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_term_weights(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Top ten term weights per topic, renormalised within those ten."""
-    _, model = _fitted(spark, data_dir)
+    _, model = _fitted(spark, data_dir, model_path)
     return L.topic_term_weights(model, spark, 10)
 
 
-def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_perplexity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Perplexity of the fitted model on its training corpus."""
-    c, model = _fitted(spark, data_dir)
+    c, model = _fitted(spark, data_dir, model_path)
     return L.topic_perplexity(model, c)
 
 
-def topic_model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the model, reload it and score every cleaned review without refitting."""
-    c, model = _fitted(spark, data_dir)
-    path = L.store_topic_model(model, output_path(spark, "topic_model"))
-    return L.score_topics(L.load_topic_model(path), c).drop("doc_id")
+def topic_model_reload_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every cleaned review with a stored model, without fitting; with no ``model_path``, one is stored first."""
+    if model_path is None:
+        model_path = topic_model_fit(spark, data_dir).first()["model_path"]
+    return L.score_topics(L.load_topic_model(model_path), stored_corpus(spark, data_dir)).drop("doc_id")
 
 
-def topic_share_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_share_by_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per sentiment label: documents per dominant topic, their share and mean topic weight."""
-    c, model = _fitted(spark, data_dir)
+    c, model = _fitted(spark, data_dir, model_path)
     return L.topic_share_by_group(L.score_topics(model, c), c, "sentiment_label").select(
         "sentiment_label", F.col("dominant_topic").alias("topic"), "n_docs", "share", "mean_weight")

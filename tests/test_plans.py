@@ -8,6 +8,7 @@ import io
 import pytest
 
 from conftest import data_dir
+from revlens.operators import recommend
 from revlens.plans import io_jobs, profiling, recommendations, studies, text_jobs
 
 JOBS = [recommendations.product_review_metrics, recommendations.recommend_weighted, studies.hypothesis_report,
@@ -38,3 +39,20 @@ def test_text_scan_reads_only_needed_columns(spark):
     plan = plan_text(text_jobs.top_terms_by_sentiment(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert scans and all("author_id" not in s and "helpfulness" not in s for s in scans)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "no-broadcast"])
+def test_brand_counts_shuffle_no_texts(spark, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        plan = plan_text(profiling.top_brands(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [part for part in plan.split("\n\n") if "Exchange\n" in part or "Aggregate\n" in part]
+    assert shuffled and not any(c in part for part in shuffled for c in ("review_text", "ingredients", "highlights"))
+
+
+def test_request_lists_are_cut_before_the_shuffle(spark):
+    d = data_dir("sf0.001")
+    tables = [spark.read.parquet(f"{d}/{t}.parquet") for t in ("reviews", "products", "rec_requests")]
+    assert plan_text(recommend.recommend_batch(*tables)).count("WindowGroupLimit") >= 2
