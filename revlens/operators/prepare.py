@@ -48,18 +48,20 @@ def lean_derivations(df: DataFrame) -> DataFrame:
             .withColumn("sentiment_label", cut("rating", P.SENTIMENT_BINS.edges, P.SENTIMENT_BINS.labels)))
 
 
-def prepare_reviews_lean(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def prepare_reviews_lean(reviews: DataFrame, products: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Every review line with its product's first listing attached and lean derivations.
 
     The catalogue side is reduced to one small row per product before the
-    join, so the join never multiplies review rows.
+    join, so the join never multiplies review rows.  ``listings`` takes a
+    stored result of :func:`first_listing`: adaptive execution can split a
+    best-selling product only when the join reads a table, not an aggregate.
     """
     require_columns(reviews, (*P.REVIEW_IDENTITY, *[c for c in P.REVIEW_COLUMNS if c != "review_title"]),
                     "reviews")
     require_columns(products, ("product_id", "file_row", *P.LEAN_PRODUCT_ATTRIBUTES), "products")
     review_cols = [c for c in LEAN_COLUMNS[:19]]
-    joined = reviews.select(*review_cols).join(first_listing(products).drop("file_row"),
-                                                on="product_id", how="left")
+    listings = first_listing(products) if listings is None else listings
+    joined = reviews.select(*review_cols).join(listings.drop("file_row"), on="product_id", how="left")
     return lean_derivations(joined).select(*LEAN_COLUMNS)
 
 

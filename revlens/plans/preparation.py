@@ -12,7 +12,8 @@ from .. import presets as P
 from ..functions.columns import clip, cut, parse_submission_time, sentiment_rule
 from ..operators import cleaning as C
 from ..operators.prepare import (accepted_lines, first_listing, join_all_listings, join_stats,
-                                 prepare_reviews_full as full_pipeline, quarantined_lines)
+                                 prepare_reviews_full as full_pipeline, prepare_reviews_lean as lean_pipeline,
+                                 quarantined_lines)
 from ..operators.profile import missing_summary, preview_rows
 from ..sources.tables import output_path
 from . import catalog
@@ -23,10 +24,12 @@ log = logging.getLogger(__name__)
 
 def prepare_reviews_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactive load: every review line, first listing attached, lean derivations; written as a table."""
-    df = catalog.lean_reviews(spark, data_dir)
+    products = catalog.products(spark, data_dir)
     path = output_path(spark, "prepared_lean")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    first_listing(products).write.mode("errorifexists").parquet(f"{path}/listings")
+    df = lean_pipeline(catalog.reviews(spark, data_dir), products, spark.read.parquet(f"{path}/listings"))
+    df.write.mode("errorifexists").parquet(f"{path}/reviews")
+    return spark.read.parquet(f"{path}/reviews")
 
 
 def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[str] = P.REVIEW_SHARDS,

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from conftest import data_dir
-from revlens.operators import recommend
+from revlens.operators import prepare, recommend
 from revlens.plans import io_jobs, profiling, recommendations, studies, text_jobs
 
 JOBS = [recommendations.product_review_metrics, recommendations.recommend_weighted, studies.hypothesis_report,
@@ -56,3 +56,23 @@ def test_request_lists_are_cut_before_the_shuffle(spark):
     d = data_dir("sf0.001")
     tables = [spark.read.parquet(f"{d}/{t}.parquet") for t in ("reviews", "products", "rec_requests")]
     assert plan_text(recommend.recommend_batch(*tables)).count("WindowGroupLimit") >= 2
+
+
+def test_best_selling_product_is_split_in_the_join(spark, tmp_path):
+    d = data_dir("sf0.1")
+    reviews, products = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("reviews", "products"))
+    prepare.first_listing(products).write.parquet(f"{tmp_path}/listings")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        df = prepare.prepare_reviews_lean(reviews.repartition(8), products, spark.read.parquet(f"{tmp_path}/listings"))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
