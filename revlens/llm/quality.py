@@ -3,7 +3,8 @@
 Each document gets two histograms: its characters by class, and how often it uses the common words of its
 language.  The reference of a language is the mean histogram of its documents that pass the fixed limits.
 A document whose Jensen-Shannon distance from the reference is too large is rejected.  Short texts have
-unsteady histograms, so each distance is only judged from a minimum length on.
+unsteady histograms, so each distance is only judged from a minimum length on.  A document of unknown language
+is held against the reference it is nearest to.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ MAX_CHARACTER_DISTANCE = 0.15
 MAX_WORD_DISTANCE = 0.33
 MIN_CHARACTERS_JUDGED = 500
 MIN_WORDS_JUDGED = 100
+MIN_REFERENCE_DOCS = 30        # in fewer, a handful of bad documents can bend the mean
 
-# Frequent function words of each language with a reference of its own.
+# Frequent function words that are counted in every text, whatever its language.
 COMMON_WORDS = {
     "en": "the of and to in a is that for on with as was at by it be this from are or an he not which you his have",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an er aus bei",
@@ -46,6 +48,7 @@ _CLASS[192:] = 6
 _CLASS[128:192] = 7            # later bytes of a character: not counted
 _WORDS = sorted({w for line in COMMON_WORDS.values() for w in line.split()})
 _SIZE = _CLASSES + len(_WORDS) + 1     # the last entry counts all other words
+_LIMITS = np.array([MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE])
 
 _COUNTED = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, characters long, histogram array<float>")
@@ -104,7 +107,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2, between 0 and 1) of each row of p from the same row of q."""
+    """Jensen-Shannon distance (base 2, between 0 and 1) of each row of p from q."""
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = [np.where(x > 0, x * np.log2(x / middle), 0).sum(axis=1) for x in (p, q)]
@@ -115,11 +118,19 @@ def _judge(batches: Iterator[pa.RecordBatch], references: dict[str, np.ndarray])
     for batch in batches:
         if not batch.num_rows:
             continue
-        own = np.stack([references[k] for k in batch.column("reference").to_pylist()])
+        lang = np.array(batch.column("lang").to_pylist(), object)
         flat = batch.column("histogram").flatten().to_numpy().reshape(-1, _SIZE).astype(float)
-        columns = batch.drop_columns(["histogram", "reference"])
-        for name, part in (("character_distance", slice(0, _CLASSES)), ("word_distance", slice(_CLASSES, None))):
-            columns = columns.append_column(name, pa.array(distance(flat[:, part], own[:, part])))
+        found = np.full((2, len(lang)), np.nan)            # distances by characters and by words
+        unknown = np.array([k is None for k in lang])
+        for name, reference in references.items():
+            rows = np.flatnonzero(unknown | (lang == name))
+            own = np.stack([distance(flat[rows, part], reference[part]) for part in (slice(0, _CLASSES), slice(_CLASSES, None))])
+            excess = [(d / _LIMITS[:, None]).max(axis=0) for d in (own, found[:, rows])]
+            nearer = ~(excess[0] >= excess[1])              # also where there is no distance yet
+            found[:, rows[nearer]] = own[:, nearer]
+        columns = batch.drop_columns(["histogram", "lang"])
+        for name, distances in zip(("character_distance", "word_distance"), found):
+            columns = columns.append_column(name, pa.array(distances, from_pandas=True))
         yield columns
 
 
@@ -128,21 +139,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 10 words, or more than 20 percent of the words lie in five-word windows
     that occur twice.  ``kept`` is false for these and for documents too far from their language.  A null
-    text counts as empty.  Languages without a word list (and a null language) share one reference.
-    ``docs`` needs doc_id, text and lang; other columns are ignored.
+    text counts as empty.  Each value of lang has a reference of its own, and a document with a null lang is judged
+    by the nearest one.  Where too few documents give a reference, only the fixed limits apply and the distances
+    are null.  ``docs`` needs doc_id, text and lang; other columns are ignored.
     """
     counted = stored(docs.select("doc_id", "text", "lang").mapInArrow(_count, _COUNTED), "quality")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counted = (counted.withColumn("base_failed", failed)
-               .withColumn("reference", F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("other")))
-    means = (counted.where("not base_failed").groupBy("reference")
-             .agg(F.array(*[F.avg(F.col("histogram")[i]) for i in range(_SIZE)]).alias("mean")).collect())
-    references = dict.fromkeys([*COMMON_WORDS, "other"], np.zeros(_SIZE)) | {r.reference: np.array(r["mean"]) for r in means}
+    counted = counted.withColumn("base_failed", failed)
+    means = (counted.where("not base_failed and lang is not null").groupBy("lang")
+             .agg(F.count(F.lit(1)).alias("docs"), F.array(*[F.avg(F.col("histogram")[i]) for i in range(_SIZE)]).alias("mean"))
+             .where(F.col("docs") >= MIN_REFERENCE_DOCS).collect())
+    references = {r["lang"]: np.array(r["mean"]) for r in means}
 
-    columns = [c for c in counted.columns if c not in ("histogram", "reference", "lang")]
+    columns = [c for c in counted.columns if c not in ("histogram", "lang")]
     kinds = dict(counted.dtypes)
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in columns), "character_distance double", "word_distance double"])
-    judged = counted.drop("lang").select(*columns, "histogram", "reference").mapInArrow(partial(_judge, references=references), schema)
+    judged = counted.select(*columns, "histogram", "lang").mapInArrow(partial(_judge, references=references), schema)
     odd = (((F.col("characters") >= MIN_CHARACTERS_JUDGED) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE))
            | ((F.col("n_words") >= MIN_WORDS_JUDGED) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~odd).drop("characters")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).drop("characters")

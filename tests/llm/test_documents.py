@@ -107,6 +107,24 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert [r.doc_id for r in quality.judge_quality(docs).where("not kept and not base_failed").collect()] == [40]
 
 
+def test_quality_judges_each_language_by_its_own_documents(spark):
+    rng = random.Random(6)
+    # Stand-ins for languages: the common words of two have a list, those of the third do not.
+    plain = {"fr": "de la le et les des maison chat rouge ciel".split(), "es": "que el en y los del casa gato rojo cielo".split(),
+             "xx": "ŋa ŋe ŋi ŋo ŋu ʃa ʃe ʃi ʃo ʃu".split()}
+
+    def text(lang: str) -> str:
+        return " ".join(rng.choice(plain[lang]) for _ in range(300))
+
+    langs = ["fr"] * 300 + ["es"] * 60 + ["xx"] * 60
+    rows = [(text(k), k) for k in langs] + [(text(k), None) for k in plain] + [(text("xx"), "few")]
+    rows += [(" ".join(f"q{rng.randrange(10**6)}$$$" for _ in range(200)), k) for k in (None, "xx")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    found = quality.judge_quality(docs).collect()
+    assert [r.doc_id for r in found if not r.kept] == [424, 425] and not any(r.base_failed for r in found)
+    assert [r.doc_id for r in found if r.word_distance is None] == [423]
+
+
 def test_site_lines(spark):
     rows = [(i, f"own {i}\n menu \nmenu\n\nend {i}", "a") for i in range(6)] + [(9, "menu", None), (10, None, "a"), (11, "", "a")]
     found = {r.doc_id: r for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
