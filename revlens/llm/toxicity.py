@@ -5,7 +5,8 @@
    one and a half standard errors counts, so rare words weigh nothing.  A word's stem is scored in the same way,
    and the stronger of the two stands for the word.
 2. A linear scan finds all maximal scoring segments of a text: runs that no extension or cut improves.
-   A word speaks for toxicity once in a text, so that a word repeated over and over proves nothing.
+   A word speaks for toxicity once in a stretch of words, so that a word repeated over and over proves
+   nothing, while a later passage with the same words counts like the first.
 3. The highest segment scores of clean labelled texts are fitted with an extreme-value law.  It tells how
    rare a segment is in clean text, and from this follows the document's score.
 
@@ -33,6 +34,7 @@ MAX_WORD_SCORE = 4.0
 MAX_LABELS = 200_000       # labelled documents to learn from; of more, an even sample by doc_id is taken
 MIN_PASSAGE = 1.0          # lower segments are not reported
 DRIFT = -0.05              # score of a neutral word: ends a segment after a long stretch of them
+REPEAT_WORDS = 80          # a word counts again after so many: what it adds, the drift has taken by then
 CLEAN_ABOVE = 0.005        # share of clean texts that may score as high as a toxic one
 
 _COUNTS = "bucket int, toxic long, clean long"
@@ -108,6 +110,28 @@ def segments(score: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(total[b] - total[a])) for a, b in found]
 
 
+def counted_again(word: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which occurrences count: the first of each word, and each one REPEAT_WORDS or more after the last that counted.
+
+    ``word`` has numbers from 0 on, and ``place`` the position of each occurrence, ascending.
+    """
+    counts = np.zeros(len(word), bool)
+    if not len(word):
+        return counts
+    order = np.argsort(word, kind="stable")
+    width = int(place[-1]) + REPEAT_WORDS + 1              # keeps the places of different words apart
+    key = word[order] * width + place[order]
+    later = np.searchsorted(key, key + REPEAT_WORDS)
+    now = np.flatnonzero(np.diff(word[order], prepend=-1))
+    while len(now):                                        # one step for all words at once
+        counts[order[now]] = True
+        then = later[now]
+        inside = then < len(key)
+        now, then = now[inside], then[inside]
+        now = then[word[order[now]] == word[order[then]]]
+    return counts
+
+
 def _scan(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("score", pa.float64())]))
     for batch in batches:
@@ -116,9 +140,9 @@ def _scan(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.
             both = scores[_buckets(words)]
             own = np.where(np.abs(both[0]) > np.abs(both[1]), both[0], both[1]) + DRIFT
             doc = np.repeat(np.arange(part.num_rows), np.diff(words.first)).astype(np.uint64)
-            again = np.ones(len(own), bool)
-            again[np.unique(words.code ^ mix(doc), return_index=True)[1]] = False
-            own[again] = np.minimum(own[again], DRIFT)
+            toxic = np.flatnonzero(own > DRIFT)
+            word = np.unique(words.code[toxic] ^ mix(doc[toxic]), return_inverse=True)[1]
+            own[toxic[~counted_again(word, toxic)]] = DRIFT
             spans = list(zip(words.first.tolist(), words.first[1:].tolist()))
             top = [highest(own[lo:hi]) for lo, hi in spans]
             found = [segments(own[lo:hi]) if t >= MIN_PASSAGE else [] for (lo, hi), t in zip(spans, top)]

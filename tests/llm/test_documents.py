@@ -200,6 +200,34 @@ def test_toxic_documents_are_found_beyond_the_labels(spark):
     assert {r.score for r in toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic").limit(0)).collect()} == {0.0}
 
 
+def test_a_later_passage_with_the_same_words_is_found_too(spark):
+    rng = random.Random(7)
+    insults = [f"grobble{k} snarf{k}" for k in range(4)]          # stand-ins for insults
+
+    def text(words: int, *toxic_at: int) -> str:
+        w = [f"w{rng.randrange(300)}" for _ in range(words)]
+        for at in toxic_at:
+            w[at:at + 8] = " ".join(insults).split()
+        return " ".join(w)
+
+    rows = [(i, text(120, *[50] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(600)] + [(600, text(3000, 200, 2500), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).where("doc_id = 600").first()
+    assert [any(p.first_word <= at < p.first_word + p.words for p in found.passages) for at in (200, 2500)] == [True, True]
+
+
+def test_repeats_of_a_word_count_after_a_stretch():
+    rng = np.random.default_rng(8)
+    place = np.flatnonzero(rng.random(3000) < 0.3)
+    word = rng.integers(0, 9, len(place))
+    last, wanted = {}, []
+    for w, at in zip(word.tolist(), place.tolist()):
+        wanted.append(w not in last or at - last[w] >= toxicity.REPEAT_WORDS)
+        if wanted[-1]:
+            last[w] = at
+    assert toxicity.counted_again(word, place).tolist() == wanted
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "x" * (i % 50), "hot" if i % 3 else f"s{i % 4}", ["en", "de", None][i % 7 % 3]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
