@@ -20,7 +20,7 @@ def topic(text: Column) -> Column:
 
 
 def site_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that a tenth of its source's documents share."""
+    """Every document without the lines that more than a hundredth of its source's documents share."""
     return site_lines.drop_site_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.storage import stored
 
-MAX_SHARE = 0.1            # a line on more than this share of a site's pages is boilerplate
+MAX_SHARE = 0.01           # a line on more than this share of a site's pages is boilerplate
 MIN_PAGES = 5              # and it must be on at least so many, or small sites would lose chance repeats
 
 
@@ -24,7 +24,8 @@ def _key(line: Column) -> Column:
 def drop_site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and the number of lines cut in ``lines_removed``.
 
-    A page counts a line once, however often it repeats there.  Lines are compared without surrounding
+    A page counts a line once, however often it repeats there, and pages with the same lines count as one, so
+    that a page copied many times does not lose its content.  Lines are compared without surrounding
     white space; blank lines stay.  Pages with a null ``site`` form a site of their own.  A null text stays
     null, and a text that only had boilerplate becomes empty.  All columns of ``docs`` are kept; an
     existing ``lines_removed`` is replaced.
@@ -33,9 +34,10 @@ def drop_site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     list per site, and the texts need no shuffle where all lists are small enough to broadcast.
     """
     keys = F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _key), lambda k: k.isNotNull()))
-    pages = docs.groupBy(F.col(site).alias("_site")).agg(F.count(F.lit(1)).alias("_pages"))
+    different = stored(docs.select(F.col(site).alias("_site"), keys.alias("_keys")).distinct(), "page_lines")
+    pages = different.groupBy("_site").agg(F.count(F.lit(1)).alias("_pages"))
     # Stored, so that its size is known when the join with the texts is planned.
-    common = stored(docs.select(F.col(site).alias("_site"), F.explode(keys).alias("_line"))
+    common = stored(different.select("_site", F.explode("_keys").alias("_line"))
                     .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_with_line"))
                     .where(F.col("_with_line") >= MIN_PAGES)
                     .join(pages.withColumnRenamed("_site", "_same_site"), F.col("_site").eqNullSafe(F.col("_same_site")))

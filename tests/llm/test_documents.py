@@ -133,6 +133,15 @@ def test_site_lines(spark):
     assert (found[10].text, found[11].text) == (None, "")
 
 
+def test_lines_on_a_small_share_of_many_pages_go_from_every_site(spark):
+    rows = [(i, f"own {i}\nshared\nrare {i % 300}", "abc"[i % 3]) for i in range(1500)]
+    rows = [(i, t if i // 3 % 11 == 0 else t.replace("shared\n", ""), s) for i, t, s in rows]    # on 46 of 500 pages a site
+    rows += [(2000 + i, "a page\ncopied often", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.drop_site_lines(docs).collect()}
+    assert all(found[i] == t.replace("shared\n", "") for i, t, _ in rows)
+
+
 def test_secrets_by_known_form_and_by_entropy(spark):
     # All credentials here are made up for the test.
     key = "q7Zk2Lx9Vb4Nw8Rt3Yp6Hs1Md5Gf0Jc"
