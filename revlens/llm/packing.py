@@ -26,6 +26,7 @@ from revlens.llm.storage import stored
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2            # id set behind each document
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}      # a text that holds such a string gets its id
 # How this byte-level vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,7 +37,7 @@ _PLACES = "length long, first_rank long, uses long, first_sequence long, first_o
 @lru_cache(maxsize=2)
 def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
@@ -44,7 +45,7 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.Re
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+            ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
             first = (len(ids) - 1) % SEQUENCE_TOKENS + 1
             edges = [0, *range(first, len(ids) + 1, SEQUENCE_TOKENS)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]

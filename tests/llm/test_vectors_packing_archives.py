@@ -40,7 +40,6 @@ def test_packed_pieces_hold_the_tokens_without_gaps(spark):
     texts = [None, "", "a", "<|endoftext|> here", "déjà vu 12345\n\n  end", *("word " * n for n in (5, 900, 1022, 1023, 1024, 5000)), *["same text"] * 300]
     found = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for t in texts]
     assert all(zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()) == r.ids_crc32 for r in found)
     covered, sequences = collections.Counter(), collections.defaultdict(list)
