@@ -121,6 +121,14 @@ def parse(content: bytes, offset: int = 0) -> tuple[dict[str, str], dict[str, st
     return head, headers(http), payload, after + 4
 
 
+def measure(head: dict[str, str], http: dict[str, str], payload: bytes) -> tuple[int, str]:
+    """Length and digest of a response's payload, which must agree with its headers; of a revisit, what they say."""
+    said = int(http["Content-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:")
+    if head["WARC-Type"] == "response" and (found := (len(payload), digest(payload))) != said:
+        raise ValueError(f"{head['WARC-Record-ID']} is damaged: its payload has length and digest {found}, not {said}")
+    return said
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     bundle = None
     for batch in batches:
@@ -172,8 +180,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     head, http, payload, at = parse(content, at)
                     refers = head.get("WARC-Refers-To")
                     rows.append((page(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), None if refers else payload,
-                                 int(http["Content-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                 head["WARC-Type"], page(refers) if refers else None))
+                                 *measure(head, http, payload), head["WARC-Type"], page(refers) if refers else None))
                 kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  names=[c.split()[0] for c in _RECORDS.split(", ")])
@@ -191,7 +198,8 @@ def read_pages(index: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                head, _, payload, _ = parse(next(frames(r["bundle"], r["frame"])), r["offset"])
+                head, http, payload, _ = parse(next(frames(r["bundle"], r["frame"])), r["offset"])
+                measure(head, http, payload)
                 rows.append((r["page_id"], head["WARC-Type"], payload))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string(), pa.binary()))],

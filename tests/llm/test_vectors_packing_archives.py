@@ -9,6 +9,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from revlens.llm import packing, vector_dedup, warc
@@ -63,6 +64,13 @@ def test_fullest_combination():
     assert sum(n * c for n, c in used.items()) == 50 and all(c <= counts[n] for n, c in used.items())
 
 
+def test_damaged_payload_is_noticed():
+    good = warc.record(1, "http://h.example/", b"<p>text</p>", None, "1970-01-01T00:00:00Z")
+    assert warc.measure(*warc.parse(good)[:3]) == (11, warc.digest(b"<p>text</p>"))
+    with pytest.raises(ValueError, match="damaged"):
+        warc.measure(*warc.parse(good.replace(b"<p>text", b"<p>tezt"))[:3])      # damaged on purpose for the test
+
+
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 500)
     html = [None, "", "<p>é</p>", "x" * 3000, "a\r\n\r\nWARC/1.1", *["twin"] * 20, *(f"page {k}" for k in range(50))]
