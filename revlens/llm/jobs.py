@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import mixing, near_dedup, packing, quality, repeats, secrets, site_lines, toxicity, vector_dedup, warc
+from revlens.llm import (decontamination, mixing, near_dedup, packing, quality, repeats, secrets, site_lines, toxicity,
+                         vector_dedup, warc)
 from revlens.sources.tables import read_table
 
 # Exponents on the natural shares: the largest sources and languages give up some of their weight.
@@ -81,3 +82,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from the archive written of all pages."""
     index = warc.write_bundles(read_table(spark, data_dir, "pages"))
     return warc.read_bundles(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how many of its words lie in passages of the benchmark, and a checksum of the items."""
+    found = decontamination.find_benchmark(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -109,3 +109,8 @@ def window_codes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     last = np.repeat(words.first[1:], counts)
     start = np.flatnonzero(np.arange(len(last)) + size <= last)
     return start, _range_codes(words.code, _WORD_STEP, start, start + size)
+
+
+def span_codes(words: Words, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Fingerprints of the words lo to hi of many spans; equal to those of windows with the same words."""
+    return _range_codes(words.code, _WORD_STEP, lo, hi)
