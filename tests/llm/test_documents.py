@@ -175,6 +175,29 @@ def test_sliding_entropy_equals_entropy_of_each_window(spark):
     assert 5 < sum(r.p.first is not None for r in found) < len(found)
 
 
+def test_secrets_in_very_long_texts(spark):
+    # Made-up keys: strings of a million key-like characters, and a text with many thousands of assignments.
+    rng = random.Random(8)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    noise = "".join(rng.choices(alphabet, k=999_000))
+    rows = [f"é {noise}", "g1" * 500_000 + noise[:300] + "h2" * 300, "token=abcdef " * 60_000, "deadbeef" * 125_000]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)).collect()
+    spans = {r.doc_id: ([(s.start, s.end) for s in r.known], [(s.start, s.end) for s in r.random]) for r in found}
+    assert spans[0] == ([], [(2, 999_002)])
+    (start, end), = spans[1][1]
+    assert 999_980 <= start <= 1_000_005 and 1_000_295 <= end <= 1_000_320
+    assert spans[2] == ([(13 * k, 13 * k + 12) for k in range(60_000)], [])
+    assert spans[3] == ([(0, 1_000_000)], [])
+
+
+def test_allowed_parts_do_not_hide_a_key(spark):
+    key = "8f3kD92LmQ7xT0vB4nZsW6"                # made up for the test
+    rows = [f"/users/login/reset/{key}", f"sample-{key}", "example_sample_placeholder_1", "123e4567-e89b-12d3-a456-426614174000"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [rows[r.doc_id][s.start:s.end] for s in r.random] for r in found}
+    assert all(len(spans[i]) == 1 and key in spans[i][0] for i in (0, 1)) and not spans[2] and not spans[3]
+
+
 def test_segments_are_the_maximal_ones():
     def search(score: list[float], lo: int, hi: int) -> list[tuple[int, int]]:
         """The best segment, then the same left and right of it."""
