@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -20,12 +20,13 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from revlens.llm.storage import stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2            # id set behind each document
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}      # a text that holds such a string gets its id
 # How this byte-level vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,17 +36,31 @@ _PLACES = "length long, first_rank long, uses long, first_sequence long, first_o
 
 
 @lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(vocabulary).encode_to_numpy
+_tokenizer = lru_cache(maxsize=2)(Tokenizer.from_str)
+
+
+def encoder(ranks: bytes, definition: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text.  The fast encoder gives up on hundreds of thousands of spaces in a row; the other one does not."""
+    def encode(text: str) -> np.ndarray:
+        try:
+            return _encoding(ranks).encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+def _cut(batches: Iterator[pa.RecordBatch], ranks: bytes, definition: str) -> Iterator[pa.RecordBatch]:
+    encode = encoder(ranks, definition)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+            ids = np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
             first = (len(ids) - 1) % SEQUENCE_TOKENS + 1
             edges = [0, *range(first, len(ids) + 1, SEQUENCE_TOKENS)]
             rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -108,13 +123,14 @@ def pack(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     A document is its token ids and an end mark.  Documents longer than a sequence are cut into whole
     sequences, and only the first piece may be shorter.  Pieces fill their sequence from offset 0 without
-    gaps.  A null text counts as empty and has the end mark only.  ``vocabulary`` is the file with the byte-level
-    tokenizer's ranks, by default in the folder TOKENIZER_DIR.  ``docs`` needs doc_id and text; other
-    columns are ignored, and rows that repeat a doc_id are packed separately.
+    gaps.  A null text counts as empty and has the end mark only.  ``vocabulary`` is the path of the byte-level
+    tokenizer's two files without their endings .tiktoken and .json, by default in the folder TOKENIZER_DIR.
+    ``docs`` needs doc_id and text; other columns are ignored, and rows that repeat a doc_id are packed separately.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        ranks = file.read()
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(partial(_cut, vocabulary=ranks), _PIECES), "pieces")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as definition:
+        cut = partial(_cut, ranks=ranks.read(), definition=definition.read())
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(cut, _PIECES), "pieces")
     spark = docs.sparkSession
 
     # Ranks within a length are counted in shares, so that a very frequent length is not one task's work.
