@@ -30,6 +30,7 @@ from revlens.sources.tables import output_path
 FRAME_BYTES = 1 << 20      # content of a frame, before compression
 BUNDLE_BYTES = 1 << 30
 MIN_REVISIT_BYTES = 0      # smaller payloads are always written out
+FRAMES_READ = 64           # neighbouring frames of a bundle that are read together
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _INDEX = "page_id long, bundle string, frame int, offset long"
@@ -94,8 +95,8 @@ class Bundle:
         self._file.close()
 
 
-def frames(path: str, wanted: int | None = None) -> Iterator[bytes]:
-    """Content of every frame of a bundle, or of the ``wanted`` one alone, found by the seek table."""
+def frames(path: str, first: int = 0, last: int | None = None) -> Iterator[bytes]:
+    """Content of the frames ``first`` to ``last`` (inclusive; to the end by default) of a bundle, found by the seek table."""
     files, path = fs.FileSystem.from_uri(path)
     with files.open_input_file(path) as file:
         size = file.size()
@@ -104,7 +105,7 @@ def frames(path: str, wanted: int | None = None) -> Iterator[bytes]:
             raise ValueError(f"{path} does not end with a seek table")
         table, start = file.read_at(8 * count, size - 9 - 8 * count), 0
         for frame, (packed, content) in enumerate(struct.iter_unpack("<II", table)):
-            if wanted is None or frame == wanted:
+            if frame >= first and (last is None or frame <= last):
                 yield zstandard.ZstdDecompressor().decompress(file.read_at(packed, start), max_output_size=content)
             start += packed
 
@@ -173,8 +174,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return int(uri.strip("<>").rsplit(":", 1)[1])
 
     for batch in batches:
-        for path in batch.column("bundle").to_pylist():
-            for content in frames(path):
+        for part in batch.to_pylist():
+            for content in frames(part["bundle"], part["first"], part["last"]):
                 rows, at = [], 0
                 while at < len(content):
                     head, http, payload, at = parse(content, at)
@@ -187,9 +188,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_bundles(index: DataFrame) -> DataFrame:
-    """All records of the bundles in ``index``: page_id, url, payload (null for a revisit) and what the record says of it."""
-    bundles = index.select("bundle").distinct()
-    return bundles.repartition("bundle").mapInArrow(_read, _RECORDS)
+    """All records of the frames in ``index``: page_id, url, payload (null for a revisit) and what the record says of it."""
+    parts = stored(index.groupBy("bundle", F.floor(F.col("frame") / FRAMES_READ))
+                   .agg(F.min("frame").alias("first"), F.max("frame").alias("last")).select("bundle", "first", "last"), "warc_parts")
+    # The number of tasks is given: by their few bytes, adaptive execution would put all names into one task.
+    count, shares = parts.count(), int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(max(1, min(count, max(4 * shares, count // 16)))).mapInArrow(_read, _RECORDS)
 
 
 def read_pages(index: DataFrame) -> DataFrame:
@@ -198,7 +202,7 @@ def read_pages(index: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                head, http, payload, _ = parse(next(frames(r["bundle"], r["frame"])), r["offset"])
+                head, http, payload, _ = parse(next(frames(r["bundle"], r["frame"], r["frame"])), r["offset"])
                 measure(head, http, payload)
                 rows.append((r["page_id"], head["WARC-Type"], payload))
             if rows:

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revlens.llm import packing, vector_dedup, warc
@@ -38,7 +39,7 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
 
 
 def test_packed_pieces_hold_the_tokens_without_gaps(spark):
-    texts = [None, "", "a", "<|endoftext|> here", "déjà vu 12345\n\n  end", *("word " * n for n in (5, 900, 1022, 1023, 1024, 5000)), *["same text"] * 300]
+    texts = [None, "", "a", "<|endoftext|> here", "déjà vu 12345\n\n  end", " " * 1_000_000 + "x", "\n" * 700_000, *("word " * n for n in (5, 900, 1022, 1023, 1024, 5000)), *["same text"] * 300]
     found = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for t in texts]
@@ -56,6 +57,10 @@ def test_packed_pieces_hold_the_tokens_without_gaps(spark):
     assert len(sequences) <= -(-sum(map(len, ids)) // 1024) + 1
 
 
+def test_empty_table_packs_nothing(spark):
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_fullest_combination():
     assert packing.fullest({5: 1, 4: 2, 3: 1}, 11) == {4: 2, 3: 1}
     assert packing.fullest({7: 3}, 6) == {}
@@ -88,3 +93,17 @@ def test_archive_round_trip(spark, monkeypatch):
     some = {r.page_id: bytes(r.payload) for r in warc.read_pages(index.where("page_id in (3, 4, 60)")).collect()}
     assert some == {i: payload[i] for i in (3, 4, 60)}
     assert warc.read_bundles(warc.write_bundles(pages.limit(0))).count() == 0
+
+
+def test_bundles_are_read_in_parallel(spark):
+    pages = spark.createDataFrame([(i, "http://h.example/", f"page {i} " * 20) for i in range(400)], "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():                      # only to write many small bundles
+        spark.conf.set(key, value)
+    index = warc.write_bundles(pages)
+    for key, value in before.items():
+        spark.conf.set(key, value)
+    assert index.select("bundle").distinct().count() == 40
+    tasks = warc.read_bundles(index).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 8 and sum(r[1] for r in tasks) == 400
