@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from .columns import WHITESPACE_CHARS, WHITESPACE_CLASS
 
 # Informal forms the word tokenizer splits after their third letter.
-SPLIT_FORMS = ("cannot", "gimme", "gonna", "gotta", "lemme")
-# 'wanna' is split only when white space follows it.
-SPLIT_BEFORE_SPACE = ("wanna",)
+SPLIT_FORMS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 # Noun suffix rewrites of the lemmatiser, in the order candidates are made.
 NOUN_SUFFIX_RULES = (("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"),
@@ -27,7 +25,6 @@ _NOT_WORD = f"[^a-z{WHITESPACE_CHARS}]"
 
 def _split_pattern() -> str:
     parts = [f"{w[:3]}(?={w[3:]}(?![a-z]))" for w in SPLIT_FORMS]
-    parts += [f"{w[:3]}(?={w[3:]}{WHITESPACE_CLASS})" for w in SPLIT_BEFORE_SPACE]
     return f"(?<![a-z])({'|'.join(parts)})"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clip, fingerprint, null_count, strip_ws
+from .quantiles import exact_median
 
 _INDEX_COLUMN = re.compile(r"^(Unnamed.*|_c[0-9]+)$")
 
@@ -62,11 +63,6 @@ def fill_constants(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     return df.select(*exprs)
 
 
-def exact_median(df: DataFrame, column: str) -> DataFrame:
-    """One row, one column ``median``: the exact median of the non-null values."""
-    return df.agg(F.percentile(F.col(column), F.lit(0.5)).alias("median"))
-
-
 def fill_median(df: DataFrame, column: str, flag_col: str | None = None) -> DataFrame:
     """Fill nulls of ``column`` with its exact median (middle-two mean when even).
 
@@ -98,15 +94,15 @@ def dedup_rows(df: DataFrame, ignore: Sequence[str] = (), count_col: str | None
     return df.select(*keys).dropDuplicates()
 
 
-def dedup_by_content(df: DataFrame, smallest: str) -> DataFrame:
-    """One row per distinct combination of all columns but ``smallest``, which keeps its least value.
+def dedup_by_content(df: DataFrame, smallest: str, keep: Sequence[str]) -> DataFrame:
+    """One row per distinct combination of all columns but ``smallest``: the columns ``keep``, and the least ``smallest``.
 
-    Rows meet by fingerprint, not by their columns, so a column that nobody
-    reads afterwards is never shuffled.
+    Rows meet by a fingerprint of their content.  The columns to keep are keys beside it, which changes no group
+    and lets Spark count in a hash table instead of sorting; all others are read but never shuffled.
     """
-    content = [c for c in df.columns if c != smallest]
-    groups = df.withColumn("_content", fingerprint(content)).groupBy("_content")
-    return groups.agg(*[F.first(c).alias(c) for c in content], F.min(smallest).alias(smallest)).drop("_content")
+    content = fingerprint([c for c in df.columns if c != smallest])
+    groups = df.select(*keep, smallest, content["a"].alias("_a"), content["b"].alias("_b")).groupBy("_a", "_b", *keep)
+    return groups.agg(F.min(smallest).alias(smallest)).drop("_a", "_b")
 
 
 def dedup_by_key(df: DataFrame, key: str | Sequence[str], order_by: str,

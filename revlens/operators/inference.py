@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import chi2_p_value, f_p_value, t_p_value
 from .profile import crosstab, two_group_summary
+from .quantiles import exact_quantiles
 
 ALPHA = 0.05
 
@@ -65,7 +66,7 @@ def levene_test(df: DataFrame, value: str, group: str, a=1, b=0) -> DataFrame:
     """
     base = (df.where(F.col(value).isNotNull() & F.col(group).isin(a, b))
             .select(F.col(value).cast("double").alias("x"), F.when(F.col(group) == a, "a").otherwise("b").alias("g")))
-    med = base.groupBy("g").agg(F.percentile("x", F.lit(0.5)).alias("med"))
+    med = exact_quantiles(base, "x", ["g"], (0.5,)).select("g", F.col("quantiles")[0].alias("med"))
     z = base.join(F.broadcast(med), "g").select("g", F.abs(F.col("x") - F.col("med")).alias("z"))
     per = z.groupBy("g").agg(F.count(F.lit(1)).alias("ng"), F.avg("z").alias("zg"),
                              F.sum("z").alias("sz"), F.var_pop("z").alias("vz"))

@@ -7,14 +7,17 @@ sparse rows, imputes, caps prices and removes repeated rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..functions.columns import (clip, cut, flag_as_int, null_count, parse_submission_time,
                                  sentiment_rule, submission_year)
-from ..sources.tables import require_columns
+from ..sources.tables import materialized, require_columns
 from .cleaning import dedup_by_content, dedup_by_key
+from .quantiles import exact_median
 
 LEAN_COLUMNS = (
     "source_file", "row_index", "author_id", "rating", "is_recommended", "helpfulness",
@@ -89,12 +92,12 @@ def join_stats(reviews: DataFrame, products: DataFrame, null_limit: int = 12) ->
              .agg(F.count(F.lit(1)).alias("_reviews")))
     listings = (products.groupBy("product_id", null_count(P.FULL_PRODUCT_ATTRIBUTES).alias("_listing_nulls"))
                 .agg(F.count(F.lit(1)).alias("_listings")))
-    joined = facts.join(listings, "product_id", "left").select(
-        "helpfulness", (F.col("_reviews") * F.coalesce("_listings", F.lit(1))).alias("_rows"),
-        (_joined_nulls() < null_limit).alias("_kept"))
-    return joined.agg(
-        F.sum("_rows").alias("joined"), F.sum(F.when(F.col("_kept"), F.col("_rows"))).alias("kept"),
-        F.percentile(F.when(F.col("_kept"), F.col("helpfulness")), F.lit(0.5), F.col("_rows")).alias("median_helpfulness"))
+    joined = materialized(facts.join(listings, "product_id", "left")
+                          .groupBy("helpfulness", (_joined_nulls() < null_limit).alias("_kept"))
+                          .agg(F.sum(F.col("_reviews") * F.coalesce("_listings", F.lit(1))).alias("_rows")), "join_stats")
+    median = exact_median(joined.where("_kept"), "helpfulness", weight="_rows", counted=True)
+    return joined.agg(F.sum("_rows").alias("joined"), F.sum(F.when(F.col("_kept"), F.col("_rows"))).alias("kept")).join(
+        median.withColumnRenamed("median", "median_helpfulness"))
 
 
 def _joined_nulls() -> Column:
@@ -122,15 +125,16 @@ def full_derivations(df: DataFrame) -> DataFrame:
 
 
 def prepare_reviews_full(reviews: DataFrame, products: DataFrame, null_limit: int = 12,
-                         stats: DataFrame | None = None) -> DataFrame:
+                         stats: DataFrame | None = None, columns: Sequence[str] = FULL_COLUMNS) -> DataFrame:
     """The cleaned batch table: every review with every listing of its product, each distinct row once.
 
     Rows with ``null_limit`` or more nulls go, nulls are filled, prices capped,
     then repeated rows removed.  A joined row is a review's content next to a
     listing's content, so both sides are made distinct before the join, each
     with the fewest nulls that any of its copies had, and the join repeats
-    nothing.  Columns that the caller does not use are neither shuffled nor
-    compared.  ``stats`` takes a stored result of :func:`join_stats`.
+    nothing.  ``columns`` are the wanted ones; others are read, since equality
+    depends on all, but not shuffled.  ``stats`` takes a stored result of
+    :func:`join_stats`.
     """
     require_columns(reviews, P.REVIEW_COLUMNS, "reviews")
     require_columns(products, ("product_id", *P.FULL_PRODUCT_ATTRIBUTES), "products")
@@ -141,11 +145,13 @@ def prepare_reviews_full(reviews: DataFrame, products: DataFrame, null_limit: in
              .select(*[helpfulness if c == "helpfulness" else _filled(c) for c in P.REVIEW_COLUMNS], "_review_nulls"))
     listings = products.select("product_id", *[_filled(c) for c in P.FULL_PRODUCT_ATTRIBUTES],
                                null_count(P.FULL_PRODUCT_ATTRIBUTES).alias("_listing_nulls"))
-    joined = (dedup_by_content(facts, "_review_nulls")
-              .join(dedup_by_content(listings, "_listing_nulls"), "product_id", "left")
+    used = {"product_id", "submission_time", "rating", "price_usd", *columns}      # with those that others derive from
+    of_review, of_listing = ([c for c in all_ if c in used] for all_ in (P.REVIEW_COLUMNS, P.FULL_PRODUCT_ATTRIBUTES))
+    joined = (dedup_by_content(facts, "_review_nulls", of_review)
+              .join(dedup_by_content(listings, "_listing_nulls", ["product_id", *of_listing]), "product_id", "left")
               .where(_joined_nulls() < null_limit))
-    filled = joined.select(*P.REVIEW_COLUMNS, *[_filled(c) for c in P.FULL_PRODUCT_ATTRIBUTES])
-    return full_derivations(filled).select(*FULL_COLUMNS)
+    filled = joined.select(*of_review, *[_filled(c) for c in of_listing])
+    return full_derivations(filled).select(*[c for c in FULL_COLUMNS if c in set(columns)])
 
 
 def accepted_lines(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import cut, is_number, round_half_even
+from ..sources.tables import materialized
+from .quantiles import exact_median, exact_quantiles
 
 
 def overview_kpis(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -46,21 +48,22 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     0 for a constant column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
-    long = df.select(F.inline(pairs))
+    long = materialized(df.select(*dict.fromkeys(columns)), "numeric_columns").select(F.inline(pairs))        # read twice
     x = F.col("x")
     stats = long.groupBy("column_name").agg(
         F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"),
-        F.max(x).alias("max"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"), F.var_pop(x).alias("m2"))
+        F.max(x).alias("max"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"), F.var_pop(x).alias("m2"))
     n = F.col("n").cast("double")
     const = F.col("m2") == 0
     skew = (F.when(F.col("n") < 3, None).when(const, 0.0)
             .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
     kurt = (F.when(F.col("n") < 4, None).when(const, 0.0)
             .otherwise(((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
-    out = stats.select("column_name", "n", "mean", "sd", "min", F.col("q")[0].alias("q25"),
-                       F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
-                       skew.cast("double").alias("skewness"), kurt.cast("double").alias("kurtosis"))
+    quartiles = exact_quantiles(long, "x", ["column_name"])
+    q = F.col("quantiles")
+    out = stats.join(quartiles, "column_name", "left").select(
+        "column_name", "n", "mean", "sd", "min", q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max",
+        skew.cast("double").alias("skewness"), kurt.cast("double").alias("kurtosis"))
     # every requested column appears, even when the input has no rows
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(out, "column_name", "left").select(
@@ -228,8 +231,8 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     """
     x = F.col(column)
     vals = df.select(x.cast("double").alias("x")).where(is_number("x"))
-    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mean"),
-                     F.percentile("x", F.lit(0.5)).alias("median"))
+    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mean"))
+    stats = stats.join(exact_median(vals, "x"), how="left")
     stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
 
     def edge(i):
@@ -288,8 +291,8 @@ def box_stats(long: DataFrame) -> DataFrame:
     """
     base = long.where(F.col("grp").isNotNull() & is_number("value"))
     q = base.groupBy("chart", "grp").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+    q = q.join(exact_quantiles(base, "value", ["chart", "grp"]).withColumnRenamed("quantiles", "qs"), ["chart", "grp"])
     q = q.select("chart", "grp", "n", "mean", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                  F.col("qs")[2].alias("q3"))
     fences = q.select("chart", "grp", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),

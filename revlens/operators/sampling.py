@@ -2,17 +2,19 @@
 
 A row's chance of being picked comes from a hash of the seed and the row's
 identity, so the same input and seed give the same sample on any cluster
-size or partitioning.  A coarse hash threshold first cuts the data to a
-little more than the wanted size; only that small remainder is ordered.
+size or partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import fingerprint
+from ..sources.tables import materialized
+
 _TWO_63 = float(2 ** 63)
 
 
@@ -22,29 +24,27 @@ def hash_unit(seed: int, columns: Sequence[str]) -> F.Column:
     return (F.abs(h.cast("double")) / F.lit(_TWO_63))
 
 
-def sample_exact(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = 42,
-                 oversample: float = 1.2) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, repeatable for a seed.
 
-    Each row gets a pseudo-random key from the seed and its identity columns
-    (all columns by default); rows with equal identity are numbered, so each copy has a chance of its own.  Rows whose key falls below a threshold sized
-    for ``oversample * n`` rows are kept and the n smallest keys win; if the
-    threshold happens to keep fewer than n rows the smallest n of all rows are
-    taken instead.  Only about n rows ever reach the final ordering task.
+    Rows are told apart by a fingerprint of ``key`` (all columns by default).  Equal ones are counted, and each copy draws a
+    number of its own from the seed; the n smallest draws win.  Only fingerprints take part in that.  The rows
+    themselves are fetched afterwards, and nothing but the winners is shuffled.  How the input is partitioned has no
+    influence, and rows with equal keys should be equal in all columns.
     """
-    key = list(key or df.columns)
-    copies = Window.partitionBy("_row").orderBy("_row")
-    keyed = (df.withColumn("_row", F.xxhash64(*key)).withColumn("_copy", F.row_number().over(copies)).drop("_row")
-             .withColumn("_u", hash_unit(seed, [*key, "_copy"])))
-    total = keyed.count()
+    row = fingerprint(list(key or df.columns))
+    keyed = df.withColumn("_a", row["a"]).withColumn("_b", row["b"])
+    counts = materialized(keyed.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_copies")), "sampled_rows")
+    total = counts.agg(F.sum("_copies")).first()[0] or 0
     if total <= n:
         return df
-    frac = min(1.0, oversample * n / total + 10.0 / total)
-    cut = keyed.where(F.col("_u") < F.lit(frac))
-    if cut.count() < n:
-        cut = keyed
-    tie = [F.col(c).asc_nulls_first() for c in key]
-    return cut.orderBy(F.col("_u"), *tie).limit(n).drop("_u", "_copy")
+    draws = counts.select("_a", "_b", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).withColumn("_u", hash_unit(seed, ["_a", "_b", "_copy"]))
+    # All but a few more than n draws are turned away before they meet in one task: 12 standard deviations more.
+    likely = draws.where(F.col("_u") < F.lit((n + 12 * n ** 0.5 + 100) / total))
+    winners = likely.orderBy("_u", "_a", "_b", "_copy").limit(n).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_times"))
+    winners = materialized(winners, "sample_winners")                       # at most n rows
+    chosen = keyed.join(F.broadcast(winners), ["_a", "_b"]).dropDuplicates(["_a", "_b"])
+    return chosen.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*df.columns)
 
 
 def sample_adaptive(df: DataFrame, threshold: int = 100_000, n: int = 50_000, key: Sequence[str] | None = None,

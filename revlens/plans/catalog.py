@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.prepare import prepare_reviews_full, prepare_reviews_lean
+from ..operators.prepare import FULL_COLUMNS, prepare_reviews_full, prepare_reviews_lean
 from ..sources.tables import read_table
 
 
@@ -25,8 +27,9 @@ def lean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_reviews_lean(reviews(spark, data_dir), products(spark, data_dir))
 
 
-def full_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
-    """The cleaned, de-duplicated batch review table: ``cleaned`` where the caller has it stored, else made anew."""
+def full_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None,
+                 columns: Sequence[str] = FULL_COLUMNS) -> DataFrame:
+    """The wanted columns of the cleaned, de-duplicated batch review table: ``cleaned`` where the caller has it stored, else made anew."""
     if cleaned is not None:
         return cleaned
-    return prepare_reviews_full(reviews(spark, data_dir), products(spark, data_dir))
+    return prepare_reviews_full(reviews(spark, data_dir), products(spark, data_dir), columns=columns)

@@ -29,7 +29,7 @@ def missing_summary(spark: SparkSession, data_dir: str, cleaned: DataFrame | Non
 
 def describe_review_numeric(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Summary statistics of nine numeric columns of the cleaned batch table."""
-    return A.describe_numeric(catalog.full_reviews(spark, data_dir, cleaned), REVIEW_NUMERIC)
+    return A.describe_numeric(catalog.full_reviews(spark, data_dir, cleaned, REVIEW_NUMERIC), REVIEW_NUMERIC)
 
 
 def describe_product_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +39,23 @@ def describe_product_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_tables(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Counts and shares of skin type, sentiment, rating, price tier and the ten largest categories."""
-    df = catalog.full_reviews(spark, data_dir, cleaned)
+    variables = ["skin_type", "sentiment_label", "rating", "price_tier", "primary_category"]
     out = A.frequency_tables(
-        df, ["skin_type", "sentiment_label", "rating", "price_tier", "primary_category"],
+        catalog.full_reviews(spark, data_dir, cleaned, variables), variables,
         zero_fill={"price_tier": P.PRICE_TIERS_FULL.labels}, top={"primary_category": 10})
     return out.select("variable", "level", "n", "pct")
 
 
 def top_brands(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The ten brands with the most cleaned reviews."""
-    top = A.top_k_values(catalog.full_reviews(spark, data_dir, cleaned), "brand_name", 10)
+    top = A.top_k_values(catalog.full_reviews(spark, data_dir, cleaned, ["brand_name"]), "brand_name", 10)
     ranked = A.rank_rows(top, [F.col("n").desc(), F.col("brand_name")])
     return ranked.select("rank", "brand_name", F.col("n").alias("n_reviews"))
 
 
 def top_demographic_values(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The six most common known eye and hair colours."""
-    df = catalog.full_reviews(spark, data_dir, cleaned)
+    df = catalog.full_reviews(spark, data_dir, cleaned, ["eye_color", "hair_color"])
     parts = [A.top_k_values(df, c, 6, exclude="Unknown").select(F.lit(c).alias("variable"),
                                                                 F.col(c).alias("value"), "n")
              for c in ("eye_color", "hair_color")]
@@ -70,20 +70,20 @@ def skin_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_rating_trend(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Per year: count and mean of ratings, all years (full) and after 2000 (lean)."""
-    full = A.yearly_trend(catalog.full_reviews(spark, data_dir, cleaned)).withColumn("preset", F.lit("full"))
+    full = A.yearly_trend(catalog.full_reviews(spark, data_dir, cleaned, ["submission_year", "rating"])).withColumn("preset", F.lit("full"))
     lean = A.yearly_trend(catalog.lean_reviews(spark, data_dir), after_year=2000).withColumn("preset", F.lit("lean"))
     return full.unionByName(lean).select("preset", "submission_year", "review_count", "avg_rating")
 
 
 def recommend_rate_by_skin_type(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Recommendation rate (%) per known skin type, highest first."""
-    rates = A.rate_by_group(catalog.full_reviews(spark, data_dir, cleaned), "skin_type", "is_recommended")
+    rates = A.rate_by_group(catalog.full_reviews(spark, data_dir, cleaned, ["skin_type", "is_recommended"]), "skin_type", "is_recommended")
     return A.rank_rows(rates, [F.col("rate_pct").desc(), F.col("skin_type")]).select("rank", "skin_type", "n", "rate_pct")
 
 
 def most_loved_products(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Ten product names with the highest loves count among reviewed products."""
-    return A.top_k_groups(catalog.full_reviews(spark, data_dir, cleaned), "product_name", "loves_count", 10)
+    return A.top_k_groups(catalog.full_reviews(spark, data_dir, cleaned, ["product_name", "loves_count"]), "product_name", "loves_count", 10)
 
 
 def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def most_loved_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skin_type_recommend_crosstab(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Zero-filled counts of known skin type by recommendation."""
-    df = filter_known(catalog.full_reviews(spark, data_dir, cleaned), "skin_type")
+    df = filter_known(catalog.full_reviews(spark, data_dir, cleaned, ["skin_type", "is_recommended"]), "skin_type")
     return A.crosstab(df, "skin_type", "is_recommended")
 
 
@@ -109,7 +109,7 @@ def exclusive_rating_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFr
 
 def correlation_pairwise(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Pearson matrix of eight measures, each pair on its complete rows."""
-    out = A.correlation_matrix(catalog.full_reviews(spark, data_dir, cleaned), P.CORRELATION_VARIABLES)
+    out = A.correlation_matrix(catalog.full_reviews(spark, data_dir, cleaned, P.CORRELATION_VARIABLES), P.CORRELATION_VARIABLES)
     return out.withColumnRenamed("n", "n_pairs")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import recommend as R
-from ..sources.csv_io import csv_export
+from ..sources.csv_io import csv_export, csv_text
 from ..sources.tables import output_path
 from . import catalog
 
@@ -82,4 +82,4 @@ def recommendation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted recommendations as a headed CSV file for download, read back as written."""
     path = output_path(spark, "recommendation_export")
     csv_export(recommend_weighted(spark, data_dir).orderBy("rank"), path, EXPORT_COLUMNS)
-    return spark.read.option("header", "true").csv(path)
+    return csv_text(spark, path)

@@ -24,7 +24,7 @@ def _exclusive_cells(products: DataFrame, tiers) -> DataFrame:
 
 def chi_square_skin_recommend(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Chi-square test of known skin type against recommending, with Cramér's V."""
-    return H.chi_square_from_cells(_skin_cells(catalog.full_reviews(spark, data_dir, cleaned)), "skin_type", "is_recommended")
+    return H.chi_square_from_cells(_skin_cells(catalog.full_reviews(spark, data_dir, cleaned, ["skin_type", "is_recommended"])), "skin_type", "is_recommended")
 
 
 def chi_square_exclusive_rating_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def _finish(df: DataFrame) -> DataFrame:
 def hypothesis_report(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The four batch studies with statistic, dof, p-value, effect size and decision."""
     products = catalog.products(spark, data_dir)
-    s1 = _chi_row(1, H.chi_square_from_cells(_skin_cells(catalog.full_reviews(spark, data_dir, cleaned)),
+    s1 = _chi_row(1, H.chi_square_from_cells(_skin_cells(catalog.full_reviews(spark, data_dir, cleaned, ["skin_type", "is_recommended"])),
                                              "skin_type", "is_recommended"))
     t = H.auto_t_test(products, "price_usd", "limited_edition", 1, 0)
     s2 = t.select(F.lit(2).alias("study"), F.concat(F.col("test"), F.lit("-t")).alias("test"),

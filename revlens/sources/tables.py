@@ -58,3 +58,13 @@ def output_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """A fresh folder below the shared root for one job's output."""
     path = "/".join([shared_root(spark), "revlens", *parts])
     return f"{path}/{uuid.uuid4().hex}" if unique else path
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared root and return the stored table.
+
+    What is read several times is then computed once, survives lost executors, and has a size that the planner knows.
+    """
+    path = output_path(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

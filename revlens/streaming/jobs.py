@@ -10,6 +10,8 @@ no row is dropped for arriving late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,21 +69,58 @@ def start_incremental_load(stream: DataFrame, products: DataFrame, table_path: s
     return _run(writer, available_now)
 
 
-def _append_batch_sink(path: str):
-    """Each micro-batch goes to its own ``batch_id=N`` folder.
+SNAPSHOT_EVERY = 20        # micro-batches whose changes are folded into a snapshot together
+
+
+def _append_batch_sink(path: str, keys: Sequence[str] = ()):
+    """Each micro-batch goes to its own folder ``changes/batch_id=N``.
 
     A batch replayed after a restart carries the same rows: if its folder
     was committed it is left as is; an uncommitted attempt of this job's own
-    batch folder is replaced.
+    batch folder is replaced.  With ``keys``, every SNAPSHOT_EVERY batches the latest row of each key goes to a snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        target = f"{path}/changes/batch_id={batch_id}"
+        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(target)
+        if keys and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            write_snapshot(batch.sparkSession, path, keys)
     return write
 
 
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers N of the subfolders name=N that were written to the end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    return sorted(int(n.split("=")[1]) for n in names if "=" in n and path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key: the newest snapshot with the changes since then, however many there were before."""
+    changes = _complete(spark, f"{path}/changes")
+    snapshot = max((n for n in _complete(spark, f"{path}/snapshots")), default=-1)
+    tail = [f"{path}/changes/batch_id={n}" for n in changes if n > snapshot]
+    parts = [spark.read.option("basePath", f"{path}/changes").parquet(*tail)] if tail else []
+    if snapshot >= 0:
+        parts.append(spark.read.parquet(f"{path}/snapshots/upto={snapshot}").withColumn("batch_id", F.lit(snapshot)))
+    if not parts:
+        raise FileNotFoundError(f"no micro-batch has been written to {path}")
+    return latest_per_key(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), keys)
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str]) -> str:
+    """Fold all changes so far into a table of the current rows, and return its folder.
+
+    Changes and older snapshots stay, so a reader or a stop in between loses nothing; a snapshot counts once it is complete.
+    """
+    last = max(_complete(spark, f"{path}/changes"))
+    target = f"{path}/snapshots/upto={last}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        current_rows(spark, path, keys).write.mode("overwrite").parquet(target)
+    return target
+
 
 def product_metric_state(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Running sums per product group (null keys left out): the state behind the metrics."""
@@ -101,10 +140,10 @@ def start_product_metrics(stream: DataFrame, products: DataFrame, table_path: st
 
     The running sums live in the checkpointed state; each micro-batch appends
     only the groups it changed (update mode), so the work per batch follows
-    the batch, not the number of products.
+    the batch, not the number of products.  Now and then the changes are folded into a table of all current rows.
     """
     writer = (product_metric_state(stream, products).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_append_batch_sink(table_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_append_batch_sink(table_path, PRODUCT_GROUP)))
     return _run(writer, available_now)
 
 
@@ -117,7 +156,7 @@ def latest_per_key(df: DataFrame, keys, order: str = "batch_id") -> DataFrame:
 
 def read_product_metrics(spark: SparkSession, table_path: str) -> DataFrame:
     """The current product metrics from the table kept by :func:`start_product_metrics`."""
-    s = latest_per_key(spark.read.parquet(table_path), list(PRODUCT_GROUP))
+    s = current_rows(spark, table_path, PRODUCT_GROUP)
     return s.select(*PRODUCT_GROUP, (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"),
                     "review_count", "loves_count", (F.col("rec_sum") / F.col("n_rows")).alias("rec_rate"),
                     "n_rows")
@@ -138,7 +177,7 @@ def start_yearly_trend(stream: DataFrame, table_path: str, checkpoint: str, afte
 
 def read_yearly_trend(spark: SparkSession, table_path: str) -> DataFrame:
     """The current per-year count and mean (years whose ratings are all null left out)."""
-    t = latest_per_key(spark.read.parquet(table_path), ["submission_year"]).where(F.col("review_count") > 0)
+    t = current_rows(spark, table_path, ["submission_year"]).where(F.col("review_count") > 0)
     return t.select("submission_year", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
 
 
@@ -169,5 +208,5 @@ def start_review_dedup(stream: DataFrame, first_copies_path: str, counts_path: s
 def read_review_dedup(spark: SparkSession, first_copies_path: str, counts_path: str) -> DataFrame:
     """First copies with their copy counts (the latest running count per fingerprint)."""
     firsts = spark.read.parquet(first_copies_path)
-    counts = spark.read.parquet(counts_path).groupBy("review_key").agg(F.max("n_copies").alias("n_copies"))
+    counts = spark.read.parquet(f"{counts_path}/changes").groupBy("review_key").agg(F.max("n_copies").alias("n_copies"))
     return firsts.join(counts, "review_key").drop("review_key")

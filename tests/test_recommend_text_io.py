@@ -112,7 +112,7 @@ def test_review_text_cleaning(spark):
                                 ("   ",), (None,), ("Boxes of mice and glasses",)], "t string")
     toks = df.select(tokenize(F.col("t")).alias("tok"))
     assert [r[0] for r in toks.collect()] == [
-        ["the", "serums", "don", "t", "sting"], ["i", "can", "not", "wan", "na", "gon", "na", "caf", "wanna"],
+        ["the", "serums", "don", "t", "sting"], ["i", "can", "not", "wan", "na", "gon", "na", "caf", "wan", "na"],
         [], [], None, ["boxes", "of", "mice", "and", "glasses"]]
     cleaned = toks.select(lemmatize(remove_stop_terms(F.col("tok"), ["the", "don", "and"]),
                                     ["serum", "box", "boxe", "mouse", "glass"], {"mice": "mouse"}).alias("c"))
@@ -219,3 +219,14 @@ def test_term_cloud_weights_take_bigrams_off_their_words(spark):
     assert ("dry", "word") not in rows and ("skin", "word") not in rows
     assert max(r["weight"] for r in rows.values()) == 1.0
     assert all(0 < r["weight"] <= 1 for r in rows.values())
+
+
+def test_exported_names_with_quotes_and_commas_read_back_whole(spark, tmp_path):
+    recs = spark.createDataFrame([('The "It" kit, small', 0.875), ("two\nlines", 1.0)], "product_name string, rec_rate double")
+    csv_io.csv_export(recs, f"{tmp_path}/out", ["product_name", "rec_rate"])
+    assert sorted(tuple(r) for r in csv_io.csv_text(spark, f"{tmp_path}/out").collect()) == [('The "It" kit, small', "87.5"), ("two\nlines", "100.0")]
+
+
+def test_informal_forms_split_wherever_they_stand(spark):
+    df = spark.createDataFrame([("I wanna, Wanna! gonna wanna",)], "t string")
+    assert df.select(tokenize(F.col("t"))).first()[0] == ["i", "wan", "na", "wan", "na", "gon", "na", "wan", "na"]

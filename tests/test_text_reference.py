@@ -13,7 +13,7 @@ from revlens.plans import text_jobs
 
 SUFFIX_RULES = [("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"), ("ches", "ch"),
                 ("shes", "sh"), ("men", "man"), ("ies", "y")]
-SPLIT = {"cannot", "gimme", "gonna", "gotta", "lemme"}
+SPLIT = {"cannot", "gimme", "gonna", "gotta", "lemme", "wanna"}
 
 
 def py_tokenize(text: str) -> list[str]:
@@ -21,8 +21,7 @@ def py_tokenize(text: str) -> list[str]:
     out = []
     for m in re.finditer(r"\S+", t):
         w = m.group(0)
-        follows_space = m.end() < len(t) and t[m.end()].isspace()
-        if w in SPLIT or (w == "wanna" and follows_space):
+        if w in SPLIT:
             out += [w[:3], w[3:]]
         else:
             out.append(w)

@@ -13,12 +13,16 @@ from revlens.plans import batch_study, catalog, preparation, profiling, segmenta
 
 def test_batch_study_writes_every_table(spark, tmp_path):
     d = data_dir("sf0.001")
-    rows = {r["table_name"]: r["n_rows"] for r in batch_study.batch_study_run(spark, d, f"{tmp_path}/study").collect()}
-    assert len(rows) == 17 and set(rows) == set(os.listdir(tmp_path / "study"))
+    folder = f"{tmp_path}/study"
+    first, rows = ({r["table_name"]: r["n_rows"] for r in batch_study.batch_study_run(spark, d, folder).collect()} for _ in range(2))
+    assert len(rows) == 17 and rows == first                          # the second run replaces the tables
+    versions = [v for v in os.listdir(folder) if v != "published"]
+    assert len(versions) == 2 and all(set(rows) == set(os.listdir(f"{folder}/{v}")) for v in versions)
+    assert all(batch_study.study_table(spark, folder, name).count() == n for name, n in rows.items())
     assert rows["prepare_reviews_full"] == catalog.full_reviews(spark, d).count()
     assert (rows["elbow_curve"], rows["kmeans_segments"] > 0, rows["cluster_profile"]) == (8, True, 3)
     assert rows["topic_keywords"] == 5 and rows["hypothesis_report"] == 4
-    profile = spark.read.parquet(f"{tmp_path}/study/cluster_profile")
+    profile = batch_study.study_table(spark, folder, "cluster_profile")
     assert profile.groupBy().sum("size").first()[0] == rows["kmeans_segments"]
 
 
