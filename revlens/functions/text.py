@@ -6,8 +6,11 @@ no Python per row and no shuffle of tokens.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +96,36 @@ def lemmatize(tokens: Column, lemmas: Sequence[str], exceptions: Mapping[str, st
     return F.transform(tokens, one)
 
 
+def lemma_table(lemmas: Iterable[str], exceptions: Mapping[str, str]) -> dict[str, str]:
+    """Every token that :func:`lemmatize` would change, with its base form.
+
+    Read backwards, the suffix rules give the few forms that each noun can have, so the table grows with the dictionary only.
+    """
+    known, best = set(lemmas), {}
+    for lemma in known:
+        for order, (suffix, rewrite) in enumerate(NOUN_SUFFIX_RULES, 1):
+            if lemma.endswith(rewrite):
+                form = lemma[:len(lemma) - len(rewrite)] + suffix
+                own = [(len(form), 0, form)] if form in known else []
+                best[form] = min([best.get(form, (len(lemma), order, lemma)), (len(lemma), order, lemma), *own])
+    for form, lemma in exceptions.items():
+        found = [(len(c), i, c) for i, c in enumerate((form, lemma)) if c in known]
+        best[form] = min(found) if found else (0, 0, form)
+    return {form: lemma for form, (_, _, lemma) in best.items() if lemma != form}
+
+
+def replace_tokens(batches: Iterator[pa.RecordBatch], column: str, table: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """Batches in which the tokens that ``table`` lists are replaced, a whole batch at once."""
+    forms, lemmas = pa.array(list(table), pa.string()), pa.array(list(table.values()), pa.string())
+    for batch in batches:
+        lists = batch.column(column)
+        tokens = lists.flatten()
+        at = pc.index_in(tokens, value_set=forms)
+        offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]).astype(np.int32)
+        replaced = pa.ListArray.from_arrays(pa.array(offsets), pc.coalesce(lemmas.take(at), tokens), mask=lists.is_null())
+        yield batch.set_column(batch.schema.get_field_index(column), column, replaced)
+
+
 def explode_tokens(df: DataFrame, tokens: str, keep: Sequence[str] = (), out: str = "term") -> DataFrame:
     """One row per token, with the ``keep`` columns.
 

@@ -8,11 +8,15 @@ expression with no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import bigrams, explode_tokens, lemmatize, remove_stop_terms, tokenize
+from ..functions.text import bigrams, explode_tokens, lemma_table, lemmatize, remove_stop_terms, replace_tokens, tokenize
+
+COMPILED_LEMMAS = 5_000
+
 
 @dataclass(frozen=True)
 class WordLists:
@@ -41,9 +45,16 @@ def tokenize_reviews(df: DataFrame, text: str = "review_text", out: str = "token
 
 
 def clean_tokens(df: DataFrame, tokens: str, words: WordLists) -> DataFrame:
-    """Stop terms and short tokens removed, then noun lemmas, order and repeats kept."""
+    """Stop terms and short tokens removed, then noun lemmas, order and repeats kept.
+
+    A noun dictionary of up to COMPILED_LEMMAS words becomes part of the compiled plan.  A larger one would take long to plan;
+    its forms travel to the executors as a table, which gives the same tokens.
+    """
     kept = remove_stop_terms(F.col(tokens), words.stop_terms)
-    return df.withColumn(tokens, lemmatize(kept, words.lemmas, words.exceptions))
+    if len(words.lemmas) <= COMPILED_LEMMAS:
+        return df.withColumn(tokens, lemmatize(kept, words.lemmas, words.exceptions))
+    df = df.withColumn(tokens, kept)
+    return df.mapInArrow(partial(replace_tokens, column=tokens, table=lemma_table(words.lemmas, words.exceptions)), df.schema)
 
 
 def build_corpus(enriched: DataFrame, stop_terms: DataFrame, noun_lemmas: DataFrame,

@@ -15,23 +15,37 @@ from ..operators.prepare import (accepted_lines, first_listing, join_all_listing
                                  prepare_reviews_full as full_pipeline, prepare_reviews_lean as lean_pipeline,
                                  quarantined_lines)
 from ..operators.profile import missing_summary, preview_rows
+from ..sources.csv_io import csv_scan
+from ..sources.delivery import read_delivery
 from ..sources.tables import output_path
 from . import catalog
-from .io_jobs import require_shards
+from .io_jobs import CATALOGUE_SCHEMA, REVIEW_SCHEMA, require_shards
 
 log = logging.getLogger(__name__)
 
 
 def prepare_reviews_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactive load: every review line, first listing attached, lean derivations; written as a table."""
-    products = catalog.products(spark, data_dir)
+    return _written_lean(spark, catalog.reviews(spark, data_dir), catalog.products(spark, data_dir))
+
+
+def _written_lean(spark: SparkSession, reviews: DataFrame, products: DataFrame) -> DataFrame:
     path = output_path(spark, "prepared_lean")
     first_listing(products).write.mode("errorifexists").parquet(f"{path}/listings")
-    df = lean_pipeline(catalog.reviews(spark, data_dir), products, spark.read.parquet(f"{path}/listings"))
+    df = lean_pipeline(reviews, products, spark.read.parquet(f"{path}/listings"))
     df.write.mode("errorifexists").parquet(f"{path}/reviews")
     return spark.read.parquet(f"{path}/reviews")
 
 
+def load_export(spark: SparkSession, catalogue_file: str, shards_folder: str) -> DataFrame:
+    """The interactive table from a delivered export: a catalogue CSV and a folder of review shards, each with its own header.
+
+    The shards lie in ``source_file=<name>`` folders; their index column has a blank header.  The table is written.
+    """
+    reviews = read_delivery(spark, shards_folder, REVIEW_SCHEMA, headers={"": "row_index"})
+    return _written_lean(spark, reviews, csv_scan(spark, catalogue_file, CATALOGUE_SCHEMA))
+
+
 def prepare_reviews_full(spark: SparkSession, data_dir: str, shards: Sequence[str] = P.REVIEW_SHARDS,
                          path: str | None = None) -> DataFrame:
     """Batch load: join every listing, drop sparse rows, impute, cap, de-duplicate, derive; written as a table.

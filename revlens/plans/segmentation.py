@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import segments as M
-from ..sources.tables import output_path
+from ..sources.tables import materialized, output_path
 from . import catalog
 
 ZCOLS = ("z_rating", "z_price", "z_loves")
@@ -36,6 +36,11 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cluster_profile(M.kmeans_segments(_z(spark, data_dir), ZCOLS, k=3, n_init=10))
 
 
+def segment_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean features and sum of squares of every segment, for two to six segments."""
+    return M.compare_segment_counts(materialized(_z(spark, data_dir), "z_scores"), ZCOLS)
+
+
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on the first two principal components of the z-scores."""
     return M.pca_project(_z(spark, data_dir), ZCOLS, 2)

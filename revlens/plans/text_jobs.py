@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import lemmatize
 from ..functions.text import remove_stop_terms as drop_stops
 from ..operators import text as X
 from ..operators import topics as L
 from ..sources.tables import output_path
 from . import catalog
 
+log = logging.getLogger(__name__)
+
 CORPUS_COLUMNS = ("source_file", "row_index", "product_id", "rating", "sentiment_label", "review_text",
                   "tokens", "clean_text", "n_tokens")
 
@@ -36,9 +39,7 @@ def remove_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens replaced by their noun base forms."""
     words = X.load_word_lists(*_word_lists(spark, data_dir))
-    tokens = tokenize_reviews(spark, data_dir)
-    kept = drop_stops(F.col("tokens"), words.stop_terms)
-    return tokens.withColumn("tokens", lemmatize(kept, words.lemmas, words.exceptions))
+    return X.clean_tokens(tokenize_reviews(spark, data_dir), "tokens", words)
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,15 @@ def topic_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.topic_terms(L.load_topic_model(path), spark, 15).withColumn("model_path", F.lit(path))
 
 
+def choose_topic_count(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Topic models with three to eight topics, compared on held-out reviews; the best one is fitted on all and stored."""
+    c = stored_corpus(spark, data_dir)
+    compared = L.compare_topic_counts(c)
+    best = L.fit_topic_model(c, k=compared.where("chosen").first()["k"])
+    log.info("the chosen topic model is in %s", L.store_topic_model(best, path or output_path(spark, "chosen_topic_model")))
+    return compared
+
+
 def topic_keywords(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fifteen heaviest terms per topic, comma-joined."""
     _, model = _fitted(spark, data_dir, model_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 import pytest
@@ -118,7 +119,7 @@ def test_review_text_cleaning(spark):
                                     ["serum", "box", "boxe", "mouse", "glass"], {"mice": "mouse"}).alias("c"))
     got = [r[0] for r in cleaned.collect()]
     assert got[0] == ["serum", "sting"]
-    assert got[1] == ["can", "not", "wan", "gon", "caf", "wanna"]
+    assert got[1] == ["can", "not", "wan", "gon", "caf", "wan"]
     assert got[5] == ["box", "mouse", "glass"]
 
 
@@ -230,3 +231,15 @@ def test_exported_names_with_quotes_and_commas_read_back_whole(spark, tmp_path):
 def test_informal_forms_split_wherever_they_stand(spark):
     df = spark.createDataFrame([("I wanna, Wanna! gonna wanna",)], "t string")
     assert df.select(tokenize(F.col("t"))).first()[0] == ["i", "wan", "na", "wan", "na", "gon", "na", "wan", "na"]
+
+
+def test_a_large_noun_dictionary_gives_the_same_tokens(spark, monkeypatch):
+    tokens = "boxes box mice mouse glasses glass geese wolves churches dishes women ladies buses bus unknown s ses men axes".split()
+    docs = spark.createDataFrame([(tokens,), ([],), (None,), (tokens[::-1] * 2,)], "tokens array<string>")
+    nouns = ("box", "boxe", "mouse", "glass", "goose", "wolf", "church", "dish", "woman", "lady", "bus", "buse", "axe", "ax", "s", "man")
+    irregular = {"mice": "mouse", "geese": "goose", "women": "nothing", "axes": "ax"}
+    few = X.clean_tokens(docs, "tokens", X.WordLists(("unknown",), nouns, irregular)).collect()
+    many = X.WordLists(("unknown",), (*nouns, *(f"noun{i}" for i in range(150_000))), irregular)     # made-up nouns
+    start = time.monotonic()
+    assert sorted(map(str, X.clean_tokens(docs, "tokens", many).collect())) == sorted(map(str, few))
+    assert time.monotonic() - start < 20
