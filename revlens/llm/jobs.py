@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (decontamination, mixing, near_dedup, packing, quality, repeats, secrets, site_lines, toxicity,
@@ -14,12 +14,6 @@ MIX_TARGETS = {"source": 0.9, "lang": 0.9, "topic": 0.95}
 HELD_OUT = 5               # one document in so many is kept from the toxicity labels, to measure on
 
 
-def topic(text: Column) -> Column:
-    """What kind of text a document is.  The documents have no topic of their own, so their form stands in for it."""
-    return (F.when(text.contains(" | "), "table").when(text.rlike(r"(?i)licen[sc]e"), "licence")
-            .when(F.length(text) >= 3000, "long").otherwise("short"))
-
-
 def site_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that more than a hundredth of its source's documents share."""
     return site_lines.drop_site_lines(read_table(spark, data_dir, "documents"))
@@ -61,7 +55,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability in a mix of evened-out sources, languages and topics, and its draw."""
-    docs = read_table(spark, data_dir, "documents").withColumn("topic", topic(F.col("text")))
+    docs = mixing.with_topics(read_table(spark, data_dir, "documents"))
     mixed = mixing.mix(docs, MIX_TARGETS, F.length("text") / 4)
     return mixed.select("doc_id", *MIX_TARGETS, "tokens", "probability", "sampled")
 

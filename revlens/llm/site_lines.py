@@ -9,6 +9,7 @@ from revlens.llm.storage import stored
 
 MAX_SHARE = 0.01           # a line on more than this share of a site's pages is boilerplate
 MIN_PAGES = 5              # and it must be on at least so many, or small sites would lose chance repeats
+MARGIN = 5                 # standard deviations by which its pages must exceed that share, or chance would decide
 
 
 def _lines(text: Column) -> Column:
@@ -24,7 +25,7 @@ def _key(line: Column) -> Column:
 def drop_site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and the number of lines cut in ``lines_removed``.
 
-    A page counts a line once, however often it repeats there, and pages with the same lines count as one, so
+    A line goes if it is on clearly more than MAX_SHARE of the site's pages.  A page counts a line once, however often it repeats there, and pages with the same lines count as one, so
     that a page copied many times does not lose its content.  Lines are compared without surrounding
     white space; blank lines stay.  Pages with a null ``site`` form a site of their own.  A null text stays
     null, and a text that only had boilerplate becomes empty.  All columns of ``docs`` are kept; an
@@ -41,7 +42,7 @@ def drop_site_lines(docs: DataFrame, site: str = "source") -> DataFrame:
                     .groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_with_line"))
                     .where(F.col("_with_line") >= MIN_PAGES)
                     .join(pages.withColumnRenamed("_site", "_same_site"), F.col("_site").eqNullSafe(F.col("_same_site")))
-                    .where(F.col("_with_line") > MAX_SHARE * F.col("_pages"))
+                    .where(F.col("_with_line") > MAX_SHARE * F.col("_pages") + MARGIN * F.sqrt(MAX_SHARE * (1 - MAX_SHARE) * F.col("_pages")))
                     .groupBy("_site").agg(F.collect_list("_line").alias("_boilerplate")), "boilerplate")
 
     lines = _lines(F.col("text"))
