@@ -2,6 +2,10 @@
 
 Every stage takes (spark, docs, data_dir) and works on all that the stage before it kept.  Its result is
 written as a table and read again for the next stage, so a failure costs one stage at most.
+
+``docs`` needs a unique doc_id, text, lang and source; further columns are carried along.  A null or empty text fails the
+quality rules, so it goes with the first stage.  Null languages and sources count as values of their own.  Of equal texts
+the one with the smallest doc_id stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample of the documents whose sources, languages and topics have the wanted weights."""
-    mixed = mixing.mix(docs.withColumn("topic", jobs.topic(F.col("text"))), jobs.MIX_TARGETS, F.length("text") / 4)
+    mixed = mixing.mix(mixing.with_topics(docs), jobs.MIX_TARGETS, F.length("text") / 4)
     return mixed.where("sampled").select(docs.columns)
 
 
