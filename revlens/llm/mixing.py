@@ -11,9 +11,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,32 +21,11 @@ MAX_SWEEPS = 100
 TOLERANCE = 1e-4           # largest difference from a target share that is left
 SEED = 11
 
-TOPICS = 8
-TERMS = 1 << 12            # hashed words that tell topics apart
-FIT_DOCS = 20_000          # the topics are found on about so many documents; all are then assigned to them
-
 log = logging.getLogger(__name__)
 
 Target = float | Mapping[str, float]
 
 
-def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """``docs`` with ``topic``, the group of documents with similar words that a text belongs to (from 0).
-
-    Words are hashed and weighted by how few documents have them, and k-means groups the texts.  An existing ``topic`` is
-    replaced.  A null text counts as empty; an empty table gets a null topic.
-    """
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+")
-    rows = docs.select(F.struct(*docs.drop("topic").columns).alias("row"), F.filter(words, lambda w: w != "").alias("words"))
-    share = FIT_DOCS / max(1, docs.count())
-    some = rows.where((F.pmod(F.xxhash64("row.doc_id"), F.lit(1 << 20)) < share * (1 << 20)) & (F.size("words") > 0))
-    if some.isEmpty():
-        return docs.drop("topic").withColumn("topic", F.lit(None).cast("int"))
-    stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=TERMS), IDF(inputCol="counts", outputCol="weights"),
-              Normalizer(inputCol="weights", outputCol="features"), KMeans(k=topics, seed=SEED, predictionCol="topic")]
-    return Pipeline(stages=stages).fit(some).transform(rows).select("row.*", "topic")
-
-
 def _shares(cells: DataFrame, column: str, target: Target, total: float) -> DataFrame:
     """Target share of every value of ``column``, adding up to 1."""
     natural = F.sum("tokens") / F.lit(total)

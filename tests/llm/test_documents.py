@@ -287,15 +287,6 @@ def test_digest_of_an_empty_remainder(docs):
     assert kept == hashlib.sha256(b"").hexdigest()
 
 
-def test_planted_topics_are_told_apart(spark):
-    rng = random.Random(6)
-    rows = [(i, " ".join(f"{'abc'[i % 3]}{rng.choice('klmnoprst')}{rng.choice('aeiou')}" for _ in range(40)), "old") for i in range(240)]
-    found = mixing.with_topics(spark.createDataFrame([*rows, (240, None, None)], "doc_id long, text string, topic string"), topics=3).collect()
-    groups = [collections.Counter(r.topic for r in found if r.doc_id < 240 and r.doc_id % 3 == k).most_common(1)[0] for k in range(3)]
-    assert len({topic for topic, _ in groups}) == 3 and sum(n for _, n in groups) >= 230
-    assert mixing.with_topics(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
 def test_rare_ordinary_lines_stay(spark):
     rng = random.Random(7)
     # 500 pages: a banner on one in ten, and sentences that chance puts on about one in a hundred.
