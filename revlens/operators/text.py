@@ -138,25 +138,32 @@ def term_cloud_weights(corpus: DataFrame, group: str = "sentiment_label", max_wo
     return top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy(group)))
 
 
+def select_vocabulary(counts: DataFrame, n_docs: DataFrame, max_features: int = 3000, min_df: int = 5,
+                      max_df: float = 0.9) -> DataFrame:
+    """The vocabulary that follows from (term, doc_freq, total_count) and a single row with the number of documents.
+
+    Terms in at least ``min_df`` and at most ``max_df`` of the documents, the ``max_features`` most frequent kept,
+    indexed by ascending code point.  Only those rows reach the final ordering.
+    """
+    kept = (counts.crossJoin(F.broadcast(n_docs.toDF("_N")))
+            .where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.col("_N")))
+            .drop("_N"))
+    top = kept.orderBy(F.col("total_count").desc(), F.col("term")).limit(max_features)
+    return top.select("term", (F.row_number().over(Window.orderBy(F.col("term").asc())) - 1)
+                      .cast("int").alias("term_index"), "doc_freq", "total_count")
+
+
 def build_vocabulary(corpus: DataFrame, max_features: int = 3000, min_df: int = 5,
                      max_df: float = 0.9) -> DataFrame:
-    """Terms in at least ``min_df`` and at most ``max_df`` of the documents, the
-    ``max_features`` most frequent kept, indexed by ascending code point.
+    """The vocabulary of a corpus, limited as in :func:`select_vocabulary`.
 
     Document frequency counts each document's distinct terms once; both
-    counts are partial aggregations keyed by term.  Only the top
-    ``max_features`` rows reach the final ordering.
+    counts are partial aggregations keyed by term.
     """
-    n_docs = corpus.agg(F.count(F.lit(1)).alias("_N"))
     total = explode_tokens(corpus, "tokens").groupBy("term").agg(F.count(F.lit(1)).alias("total_count"))
     distinct = corpus.select(F.array_distinct("tokens").alias("tokens"))
     docs = explode_tokens(distinct, "tokens").groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    kept = (docs.join(total, "term").crossJoin(F.broadcast(n_docs))
-            .where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.col("_N")))
-            .drop("_N"))
-    top = kept.orderBy(F.col("total_count").desc(), F.col("term")).limit(max_features)
-    return top.select("term", (F.row_number().over(Window.orderBy(F.col("term").asc())) - 1)
-                      .cast("int").alias("term_index"), "doc_freq", "total_count")
+    return select_vocabulary(docs.join(total, "term"), corpus.agg(F.count(F.lit(1))), max_features, min_df, max_df)
 
 
 def with_doc_id(corpus: DataFrame, column: str = "doc_id") -> DataFrame:

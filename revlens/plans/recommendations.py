@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import recommend as R
+from ..operators.backtest import backtest
 from ..sources.csv_io import csv_export, csv_text
 from ..sources.tables import output_path
 from . import catalog
@@ -74,6 +75,11 @@ def also_recommended_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.also_recommended(catalog.reviews(spark, data_dir))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and skin type, how shoppers judged the products recommended from earlier years' reviews."""
+    return backtest(catalog.reviews(spark, data_dir), catalog.products(spark, data_dir))
+
+
 EXPORT_COLUMNS = ("product_name", "brand_name", "primary_category", "price_usd", "avg_rating", "review_count",
                   "loves_count", "rec_rate", "score")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import remove_stop_terms as drop_stops
 from ..operators import text as X
 from ..operators import topics as L
+from ..operators.estimates import estimate_recommendations
 from ..sources.tables import output_path
 from . import catalog
 
@@ -19,7 +20,7 @@ CORPUS_COLUMNS = ("source_file", "row_index", "product_id", "rating", "sentiment
                   "tokens", "clean_text", "n_tokens")
 
 
-def _word_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def word_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (catalog.table(spark, data_dir, "stop_terms"), catalog.table(spark, data_dir, "noun_lemmas"),
             catalog.table(spark, data_dir, "noun_exceptions"))
 
@@ -32,19 +33,19 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens without stop terms and without tokens under three letters."""
-    words = X.load_word_lists(*_word_lists(spark, data_dir))
+    words = X.load_word_lists(*word_tables(spark, data_dir))
     return tokenize_reviews(spark, data_dir).withColumn("tokens", drop_stops(F.col("tokens"), words.stop_terms))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens replaced by their noun base forms."""
-    words = X.load_word_lists(*_word_lists(spark, data_dir))
+    words = X.load_word_lists(*word_tables(spark, data_dir))
     return X.clean_tokens(tokenize_reviews(spark, data_dir), "tokens", words)
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus as a lazy plan (not stored)."""
-    return X.build_corpus(catalog.lean_reviews(spark, data_dir), *_word_lists(spark, data_dir)).select(*CORPUS_COLUMNS)
+    return X.build_corpus(catalog.lean_reviews(spark, data_dir), *word_tables(spark, data_dir)).select(*CORPUS_COLUMNS)
 
 
 def store_corpus(df: DataFrame, path: str) -> DataFrame:
@@ -154,3 +155,13 @@ def topic_share_by_sentiment(spark: SparkSession, data_dir: str, model_path: str
     c, model = _fitted(spark, data_dir, model_path)
     return L.topic_share_by_group(L.score_topics(model, c), c, "sentiment_label").select(
         "sentiment_label", F.col("dominant_topic").alias("topic"), "n_docs", "share", "mean_weight")
+
+
+def estimate_unanswered_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each review's author recommends the product, from the words of the text.
+
+    Reviewers who left the question open otherwise count as a no.  Answered reviews get an estimate as well, to test it on.
+    """
+    columns = ("source_file", "row_index", "author_id", "product_id", "is_recommended")
+    docs = X.build_corpus(catalog.reviews(spark, data_dir), *word_tables(spark, data_dir), carry=columns)
+    return estimate_recommendations(docs.select(*columns, "tokens"))

@@ -21,6 +21,7 @@ from .. import presets as P
 from ..functions.columns import submission_year
 from ..operators.prepare import LEAN_COLUMNS, first_listing, lean_derivations
 from ..operators.recommend import PRODUCT_GROUP
+from ..operators.text import WordLists, clean_tokens, select_vocabulary, tokenize_reviews
 from ..sources.csv_io import path_exists
 
 REVIEW_STREAM_SCHEMA = T.StructType([
@@ -181,6 +182,34 @@ def read_yearly_trend(spark: SparkSession, table_path: str) -> DataFrame:
     return t.select("submission_year", "review_count", (F.col("rating_sum") / F.col("review_count")).alias("avg_rating"))
 
 
+def start_vocabulary(stream: DataFrame, words: WordLists, table_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep the document frequency and the total count of every term current.
+
+    A line with a text is one document, however often it is delivered.  The row with a null term counts the documents.
+    All terms are kept, so that the vocabulary's limits apply to the totals at the time of reading.
+    """
+    docs = clean_tokens(tokenize_reviews(stream.select("review_text")).select("tokens"), "tokens", words)
+
+    def counted(terms, n_docs: int, n_total: int):
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n_docs).alias("in_docs"), F.lit(n_total).alias("in_all")))
+
+    document = F.array(F.lit(None).cast("string"))
+    terms = docs.select(F.inline(F.concat(counted(F.col("tokens"), 0, 1), counted(F.array_distinct("tokens"), 1, 0),
+                                          counted(document, 1, 0))))
+    counts = terms.groupBy("term").agg(F.sum("in_docs").alias("doc_freq"), F.sum("in_all").alias("total_count"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_append_batch_sink(table_path, ["term"])))
+    return _run(writer, available_now)
+
+
+def read_vocabulary(spark: SparkSession, table_path: str, max_features: int = 3000, min_df: int = 5, max_df: float = 0.9) -> DataFrame:
+    """The vocabulary of all reviews so far from the table kept by :func:`start_vocabulary`."""
+    counts = current_rows(spark, table_path, ["term"])
+    n_docs = counts.where(F.col("term").isNull()).agg(F.coalesce(F.max("doc_freq"), F.lit(0)))
+    return select_vocabulary(counts.where(F.col("term").isNotNull()), n_docs, max_features, min_df, max_df)
+
+
 def review_key(columns=P.REVIEW_COLUMNS):
     """A 256-bit fingerprint of a review's content (shard name and index excluded)."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
