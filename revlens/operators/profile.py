@@ -6,8 +6,11 @@ with ``stack`` from a single aggregated row rather than by one job per column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,31 +195,62 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     return grid.select(row, col, F.coalesce(F.try_element_at("_m", F.col(col)), F.lit(0)).cast("long").alias("n"))
 
 
+def _merged(one: tuple, two: tuple) -> tuple:
+    """Co-moments (n, mean of x, mean of y, sxx, syy, sxy) of two sets of rows together; arrays hold a value per pair."""
+    n, other = one[0] + two[0], one[0] * two[0] / np.maximum(one[0] + two[0], 1)
+    dx, dy, share = two[1] - one[1], two[2] - one[2], two[0] / np.maximum(n, 1)
+    return (n, one[1] + dx * share, one[2] + dy * share, one[3] + two[3] + dx * dx * other,
+            one[4] + two[4] + dy * dy * other, one[5] + two[5] + dx * dy * other)
+
+
+def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per ordered pair of columns for a whole partition, from matrix products of its batches."""
+    total = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.column_stack([pc.cast(c, pa.float64()).to_numpy(zero_copy_only=False) for c in batch.columns])
+        there = ~np.isnan(values)
+        mask = there.astype(float)
+        # Large values would cancel out.  The first value of a column, not its mean, leaves exact zeros for a constant.
+        centre = np.where(there.any(0), values[there.argmax(0), np.arange(values.shape[1])], 0)
+        x = np.where(there, values - centre, 0)
+        n, sums = mask.T @ mask, x.T @ mask                                             # sums of x where y is there
+        mean = sums / np.maximum(n, 1)
+        whole = (x * x).T @ mask
+        squares = whole - sums * mean
+        squares[squares < whole * 1e-13] = 0                                            # rounding of a constant
+        own = (n, mean + centre[:, None], mean.T + centre, squares, squares.T, x.T @ x - sums * mean.T)
+        total = own if total is None else _merged(total, own)
+    if total is not None:
+        i, j = np.indices(total[0].shape)
+        columns = [i.ravel().astype(np.int32), j.ravel().astype(np.int32), *[m.ravel() for m in total]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["i", "j", "n", "mx", "my", "sxx", "syy", "sxy"])
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], listwise: bool = False) -> DataFrame:
-    """Pearson correlation of every ordered pair, from one aggregation keyed by pair.
-
-    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
-    co-moments are aggregated per pair; the partial aggregation reduces every
-    partition to one row per pair before the shuffle.  Pairwise: each pair
-    uses the rows where both are present (``regr_*`` skip a row with either
-    value null).  Listwise: rows complete in every column only.  r is null
-    when a variable is constant or n < 2.
+    """Pearson correlation of every ordered pair of columns.
+
+    Every partition is reduced to one row per pair by matrix products over its batches, with values centred so that
+    large ones keep their precision; only those rows are shuffled and merged.  Pairwise: each pair uses the rows where
+    both are present (a NaN counts as missing).  Listwise: rows complete in every column only.  r is null when a
+    variable is constant or n < 2.
     """
     cols = list(columns)
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    base = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     if listwise:
         base = base.dropna(how="any")
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = base.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("a"), F.col(cols[j]).alias("b"))
-        for i, j in pairs])))
-    stats = long.groupBy("i", "j").agg(
-        F.regr_count("b", "a").alias("n"), F.regr_sxy("b", "a").alias("sxy"),
-        F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(x, y, min(i, j), max(i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)],
-                                 "x string, y string, i int, j int")
-    joined = grid.join(F.broadcast(stats), ["i", "j"], "left")
+    parts = base.mapInArrow(_co_moments, "i int, j int, n double, mx double, my double, sxx double, syy double, sxy double")
+    pair = Window.partitionBy("i", "j")
+    parts = parts.where(F.col("n") > 0)
+    near = parts.select("*", *[(F.col(m) - F.min(m).over(pair)).alias(f"d{m}") for m in ("mx", "my")])      # 0 for a constant
+    dx, dy = (F.col(m) - F.sum(F.col("n") * F.col(m)).over(pair) / F.sum("n").over(pair) for m in ("dmx", "dmy"))
+    stats = near.select("*", dx.alias("dx"), dy.alias("dy")).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum(F.expr("sxx + n * dx * dx")).alias("sxx"),
+        F.sum(F.expr("syy + n * dy * dy")).alias("syy"), F.sum(F.expr("sxy + n * dx * dy")).alias("sxy"))
+    grid = df.sparkSession.createDataFrame([(x, y, i, j) for i, x in enumerate(cols) for j, y in enumerate(cols)],
+                                           "x string, y string, i int, j int")
+    joined = grid.join(F.broadcast(stats), ["i", "j"], "left")          # one row per pair of columns
     n = F.coalesce(F.col("n"), F.lit(0))
     ok = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = (F.when((F.col("i") == F.col("j")) & ok, F.lit(1.0))
