@@ -35,323 +35,17 @@ FROM parsed r LEFT JOIN firsts f ON r.product_id = f.product_id
     SELECT * FROM lean_reviews WHERE rating IS NOT NULL AND price_usd IS NOT NULL AND loves_count IS NOT NULL
       AND helpfulness IS NOT NULL AND total_feedback_count IS NOT NULL AND total_pos_feedback_count IS NOT NULL
       AND total_neg_feedback_count IS NOT NULL AND is_recommended IS NOT NULL
+), measures AS (
+    SELECT [CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE),
+            CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE),
+            CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)] AS v
+    FROM complete
+), names AS (
+    SELECT ['rating', 'price_usd', 'loves_count', 'helpfulness',
+            'total_feedback_count', 'total_pos_feedback_count', 'total_neg_feedback_count', 'is_recommended'] AS name
 )
-SELECT 'rating' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'rating' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(rating AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'price_usd' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(price_usd AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'loves_count' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(loves_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'helpfulness' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(helpfulness AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_feedback_count' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_pos_feedback_count' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_pos_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'total_neg_feedback_count' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(total_neg_feedback_count AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'rating' AS y, regr_count(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(rating AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'price_usd' AS y, regr_count(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(price_usd AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'loves_count' AS y, regr_count(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(loves_count AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'helpfulness' AS y, regr_count(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(helpfulness AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'total_feedback_count' AS y, regr_count(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(total_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'total_pos_feedback_count' AS y, regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(total_pos_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'total_neg_feedback_count' AS y, regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(total_neg_feedback_count AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
-UNION ALL
-SELECT 'is_recommended' AS x, 'is_recommended' AS y, regr_count(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) AS n_rows,
-       CASE WHEN regr_count(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) >= 2 AND regr_sxx(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0 AND regr_syy(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) > 0
-            THEN regr_sxy(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) / sqrt(regr_sxx(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE)) * regr_syy(CAST(is_recommended AS DOUBLE), CAST(is_recommended AS DOUBLE))) END AS r
-FROM complete
+SELECT name[i] AS x, name[j] AS y, regr_count(v[j], v[i]) AS n_rows,
+       CASE WHEN regr_count(v[j], v[i]) >= 2 AND regr_sxx(v[j], v[i]) > 0 AND regr_syy(v[j], v[i]) > 0
+            THEN regr_sxy(v[j], v[i]) / sqrt(regr_sxx(v[j], v[i]) * regr_syy(v[j], v[i])) END AS r
+FROM measures, names, range(1, 9) AS first(i), range(1, 9) AS second(j)
+GROUP BY ALL
