@@ -106,7 +106,7 @@ def test_vocabulary_and_term_counts_match_python(spark, tables):
 def test_large_noun_dictionary_gives_the_same_tokens(spark, tables):
     from revlens.operators import text as X
     d, _, _, _, _ = tables
-    stops, lemmas, exc = text_jobs._word_lists(spark, d)
+    stops, lemmas, exc = text_jobs.word_tables(spark, d)
     base = X.tokenize_reviews(spark.read.parquet(f"{d}/reviews.parquet").select("source_file", "row_index", "review_text").limit(300))
     # made-up nouns for the test that no review has
     many = lemmas.select("lemma").union(spark.range(150_000).selectExpr("concat('zzq', id) as lemma"))
