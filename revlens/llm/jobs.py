@@ -48,8 +48,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the places of its secrets, and how many there are of each known form."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
     known = secrets.spans_text(F.col("known"))
-    counts = [F.size(F.filter("known", lambda s, r=r: s["rank"] == r)).cast("long").alias(f"n_{k}")
-              for r, k in enumerate(secrets.KINDS[:3])]
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(secrets.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"),
                         secrets.spans_text(F.sort_array(F.concat("known", "random"))).alias("spans"))
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import mixing, near_dedup, quality, repeats, secrets, site_lines, toxicity
+from revlens.llm import jobs, mixing, near_dedup, quality, repeats, secrets, site_lines, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, places string, cell string"
@@ -175,6 +175,14 @@ def test_sliding_entropy_equals_entropy_of_each_window(spark):
     assert 5 < sum(r.p.first is not None for r in found) < len(found)
 
 
+def test_secrets_are_counted_by_form(spark, tmp_path):
+    access, hexadecimal = "AKIA" + "B7" * 8, "deadbeef" * 3                 # made up for the test
+    rows = [f"{access} {access}", f"{hexadecimal} {hexadecimal} password=hunter22", f"token=abcdefgh {access} secret=abcdefgh {hexadecimal}", None]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_spans(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.n_assign, r.n_access, r.n_hex) for r in found) == [(0, 0, 2, 0), (1, 1, 0, 2), (2, 2, 1, 1), (3, 0, 0, 0)]
+
+
 def test_secrets_in_very_long_texts(spark):
     # Made-up keys: strings of a million key-like characters, and a text with many thousands of assignments.
     rng = random.Random(8)
