@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators.text import WordLists
 from revlens.streaming import jobs as S
 
 SHARDS = 12
@@ -37,3 +38,10 @@ def test_a_batch_ends_at_its_size(spark, landing, tmp_path):
     S.start_yearly_trend(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
     assert batches(tmp_path / "table") == SHARDS
     assert [tuple(r) for r in S.read_yearly_trend(spark, f"{tmp_path}/table").collect()] == [(2021, 36, 4.0)]
+
+
+def test_vocabulary_takes_small_shards_together(spark, landing, tmp_path):
+    words = WordLists((), ("cream",), {})
+    S.start_vocabulary(S.review_stream(spark, landing), words, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "table") == 1
+    assert {r.term: r.doc_freq for r in S.read_vocabulary(spark, f"{tmp_path}/table", max_df=1.0).collect()} == {"soft": 36, "cream": 36}
