@@ -45,3 +45,11 @@ def test_vocabulary_takes_small_shards_together(spark, landing, tmp_path):
     S.start_vocabulary(S.review_stream(spark, landing), words, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
     assert batches(tmp_path / "table") == 1
     assert {r.term: r.doc_freq for r in S.read_vocabulary(spark, f"{tmp_path}/table", max_df=1.0).collect()} == {"soft": 36, "cream": 36}
+
+
+def test_dedup_takes_small_shards_together(spark, landing, tmp_path):
+    firsts, counts = f"{tmp_path}/firsts", f"{tmp_path}/counts"
+    for query in S.start_review_dedup(S.review_stream(spark, landing), firsts, counts, f"{tmp_path}/checkpoint"):
+        query.awaitTermination()
+    assert batches(counts) == 1
+    assert [r.n_copies for r in S.read_review_dedup(spark, firsts, counts).collect()] == [1] * 36
