@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revlens import presets as P
 from revlens.operators.text import WordLists
 from revlens.streaming import jobs as S
 
@@ -16,7 +17,8 @@ SHARDS = 12
 @pytest.fixture
 def landing(spark, tmp_path):
     made_up = {"author_id": F.col("id").cast("string"), "rating": F.lit(4), "submission_time": F.lit("2021-03-04"), "product_id": F.lit("P1"),
-               "review_text": F.lit("soft creams"), "source_file": F.lit("shard")}
+               "product_name": F.lit("Cream"),
+               "brand_name": F.lit("Brand"), "price_usd": F.lit(9.5), "review_text": F.lit("soft creams"), "source_file": F.lit("shard")}
     rows = spark.range(36).select(*(made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.REVIEW_STREAM_SCHEMA.fields))
     rows.repartition(SHARDS).write.parquet(f"{tmp_path}/landing")
     assert len([n for n in os.listdir(tmp_path / "landing") if n.endswith(".parquet")]) == SHARDS
@@ -53,3 +55,12 @@ def test_dedup_takes_small_shards_together(spark, landing, tmp_path):
         query.awaitTermination()
     assert batches(counts) == 1
     assert [r.n_copies for r in S.read_review_dedup(spark, firsts, counts).collect()] == [1] * 36
+
+
+def test_product_metrics_take_small_shards_together(spark, landing, tmp_path):
+    listing = {"primary_category": F.lit("Skincare"), "loves_count": F.lit(7)}
+    products = spark.range(1).select(F.lit("P1").alias("product_id"), F.lit(1).alias("file_row"),
+                                     *(listing.get(c, F.lit(None).cast("string")).alias(c) for c in P.LEAN_PRODUCT_ATTRIBUTES))
+    S.start_product_metrics(S.review_stream(spark, landing), products, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches(tmp_path / "table") == 1
+    assert [(r.avg_rating, r.n_rows) for r in S.read_product_metrics(spark, f"{tmp_path}/table").collect()] == [(4.0, 36)]
