@@ -6,7 +6,8 @@ close to the border between the two, so only vectors near a border are copied ac
 joins its own vectors with all it holds, without looking at other cells.
 
 Equal vectors are one class from the start.  Cells of any size are cut into a grid of blocks, and a
-block returns a count and one link per vector, never the pairs.  Where vectors point in all directions
+block returns a count and one link per vector, never the pairs.  Blocks grow with the table up to a size that fits
+into memory, so that the number of copies of a vector hardly does.  Where vectors point in all directions
 alike, most lie near every border; then each cell holds most vectors and the join compares all pairs.
 """
 
@@ -27,8 +28,10 @@ from revlens.llm.storage import stored
 
 MIN_COSINE = 0.95
 PIVOTS = 16
-OWN_BLOCK = 2048           # vectors of a cell compared at once ...
+OWN_BLOCK = 2048           # vectors of a cell compared at once, at least ...
 ALL_BLOCK = 8192           # ... with so many of those it holds
+LARGEST_BLOCK = 65536      # so that two blocks fit into a task's memory
+PRODUCTS = 1 << 21         # cosines held at once
 
 _ROWS = "cell long, own boolean, vec_id long, copies long, unit binary"
 _FOUND = "vec_id long, n long, root long"
@@ -55,6 +58,13 @@ def cells_of(units: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return home, holds
 
 
+def _grid(counts: Counts, cell: int) -> tuple[int, int]:
+    """Into how many blocks the vectors held by a cell, and its own ones, are cut."""
+    total = sum(n for (_, own), n in counts.items() if own)
+    held, own = (min(max(least, total // parts), LARGEST_BLOCK) for least, parts in ((ALL_BLOCK, 8), (OWN_BLOCK, 32)))
+    return -(-counts[cell, False] // held), -(-counts[cell, True] // own)
+
+
 def _deal(batches: Iterator[pa.RecordBatch], pivots: list[np.ndarray], counts: Counts | None) -> Iterator[pa.RecordBatch]:
     """Rows of the grid of blocks of each cell; without ``counts``, only the cells to be counted."""
     for batch in batches:
@@ -77,7 +87,7 @@ def _deal(batches: Iterator[pa.RecordBatch], pivots: list[np.ndarray], counts: C
                     if counts is None:
                         out += [(cell, own, len(members), 0, b"")]
                         continue
-                    across, down = -(-counts[cell, False] // ALL_BLOCK), -(-counts[cell, True] // OWN_BLOCK)
+                    across, down = _grid(counts, cell)
                     for m in members.tolist():
                         i, unit = rows[m], chosen[m].tobytes()
                         spot = int(ids[i]) * 0x9E3779B1 >> 8
@@ -103,8 +113,9 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, place = np.unique(np.concatenate([ids[left], ids[right]]), return_inverse=True)
             count, root = np.zeros(len(names), np.int64), np.arange(len(names))
             at_left, at_right = place[:len(left)], place[len(left):]
-            for top in range(0, len(left), 256):
-                i, j = np.nonzero(a[top:top + 256] @ b.T >= MIN_COSINE)
+            step = max(1, PRODUCTS // len(right))
+            for top in range(0, len(left), step):
+                i, j = np.nonzero(a[top:top + step] @ b.T >= MIN_COSINE)
                 u, v = at_left[i + top], at_right[j]
                 other = u != v
                 count += np.bincount(u[other], copies[right][j[other]], minlength=len(names)).astype(np.int64)

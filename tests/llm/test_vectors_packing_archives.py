@@ -16,6 +16,14 @@ from tokenizers import Tokenizer
 from revlens.llm import packing, vector_dedup, warc
 
 
+def test_copies_of_a_vector_hardly_grow_with_the_table():
+    def copies(n: int) -> int:          # of a vector that every one of 16 equal cells holds
+        counts = {(cell, own): n // 16 if own else n for cell in range(16) for own in (True, False)}
+        grids = [vector_dedup._grid(counts, cell) for cell in range(16)]
+        return grids[0][0] + sum(down for _, down in grids[1:])
+    assert copies(500_000) <= 1.2 * copies(50_000) < 50
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "OWN_BLOCK", 30)
     monkeypatch.setattr(vector_dedup, "ALL_BLOCK", 50)
