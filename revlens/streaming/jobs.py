@@ -21,7 +21,7 @@ from .. import presets as P
 from ..functions.columns import submission_year
 from ..operators.prepare import LEAN_COLUMNS, first_listing, lean_derivations
 from ..operators.recommend import PRODUCT_GROUP
-from ..operators.text import WordLists, clean_tokens, select_vocabulary, tokenize_reviews
+from ..operators.text import WordLists, clean_reviews, select_vocabulary
 from ..sources.csv_io import path_exists
 
 REVIEW_STREAM_SCHEMA = T.StructType([
@@ -193,7 +193,7 @@ def start_vocabulary(stream: DataFrame, words: WordLists, table_path: str, check
     A line with a text is one document, however often it is delivered.  The row with a null term counts the documents.
     All terms are kept, so that the vocabulary's limits apply to the totals at the time of reading.
     """
-    docs = clean_tokens(tokenize_reviews(stream.select("review_text")).select("tokens"), "tokens", words)
+    docs = clean_reviews(stream.select("review_text"), words).select("tokens")
 
     def counted(terms, n_docs: int, n_total: int):
         return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n_docs).alias("in_docs"), F.lit(n_total).alias("in_all")))
