@@ -224,22 +224,26 @@ def start_review_dedup(stream: DataFrame, first_copies_path: str, counts_path: s
     """Pass each distinct review on once, and keep the number of copies delivered.
 
     One query drops repeats against its state of seen fingerprints and appends
-    first copies to a table; the other keeps a running count per fingerprint
-    and appends the counts that changed in each micro-batch.
+    first copies to a table; the other appends how many copies of each
+    fingerprint came in each micro-batch, which needs no state.
     Both are checkpointed, so copies arriving in other shards or after a
     restart are recognised.
     """
     keyed = stream.select(*P.REVIEW_COLUMNS).withColumn("review_key", review_key())
     firsts = (keyed.dropDuplicates(["review_key"]).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint}/first_copies").option("path", first_copies_path))
-    counts = (keyed.groupBy("review_key").agg(F.count(F.lit(1)).alias("n_copies")).writeStream
-              .outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-              .foreachBatch(_append_batch_sink(counts_path)))
+    write = _append_batch_sink(counts_path)
+
+    def count_copies(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("review_key").agg(F.count(F.lit(1)).alias("n_copies")), batch_id)
+
+    counts = (keyed.select("review_key").writeStream.option("checkpointLocation", f"{checkpoint}/counts")
+              .foreachBatch(count_copies))
     return _run(firsts, available_now), _run(counts, available_now)
 
 
 def read_review_dedup(spark: SparkSession, first_copies_path: str, counts_path: str) -> DataFrame:
-    """First copies with their copy counts (the latest running count per fingerprint)."""
+    """First copies with their copy counts (those of all micro-batches added up)."""
     firsts = spark.read.parquet(first_copies_path)
-    counts = spark.read.parquet(f"{counts_path}/changes").groupBy("review_key").agg(F.max("n_copies").alias("n_copies"))
+    counts = spark.read.parquet(f"{counts_path}/changes").groupBy("review_key").agg(F.sum("n_copies").alias("n_copies"))
     return firsts.join(counts, "review_key").drop("review_key")

@@ -64,3 +64,13 @@ def test_product_metrics_take_small_shards_together(spark, landing, tmp_path):
     S.start_product_metrics(S.review_stream(spark, landing), products, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
     assert batches(tmp_path / "table") == 1
     assert [(r.avg_rating, r.n_rows) for r in S.read_product_metrics(spark, f"{tmp_path}/table").collect()] == [(4.0, 36)]
+
+
+def test_copies_in_different_batches_are_added_up_without_state(spark, landing, tmp_path):
+    firsts, counts = f"{tmp_path}/firsts", f"{tmp_path}/counts"
+    spark.read.parquet(landing).write.mode("append").parquet(landing + "2")
+    spark.read.parquet(landing).write.mode("append").parquet(landing + "2")
+    for query in S.start_review_dedup(S.review_stream(spark, landing + "2", batch_bytes=1), firsts, counts, f"{tmp_path}/checkpoint"):
+        query.awaitTermination()
+    assert batches(counts) > 1 and not os.path.exists(tmp_path / "checkpoint" / "counts" / "state")
+    assert [r.n_copies for r in S.read_review_dedup(spark, firsts, counts).collect()] == [2] * 36
