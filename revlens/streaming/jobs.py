@@ -40,11 +40,12 @@ REVIEW_STREAM_SCHEMA = T.StructType([
 
 
 def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
-                  schema: T.StructType = REVIEW_STREAM_SCHEMA, batch_bytes: int = 256 << 20) -> DataFrame:
+                  schema: T.StructType = REVIEW_STREAM_SCHEMA, batch_bytes: int = 1 << 30) -> DataFrame:
     """Review lines from Parquet files arriving in ``landing_dir``.
 
     A micro-batch takes waiting files of up to ``batch_bytes`` together (or ``files_per_batch`` of them, if given).  Every
-    micro-batch has a fixed cost, so their number must follow the amount of data, not the number of shards it came in.
+    micro-batch has a fixed cost, since it opens every partition of the state, so their number must follow the amount of data, not
+    the number of shards it came in, and a long backlog is worked off in few of them.
     """
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes)
     return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
