Delivered shards: read only the first line to learn a file's columns

Symptom: load_delivered_export parsed every delivered CSV file twice, once for its header alone.
Evidence: finding the headers was a scan of all lines and a sort by file (10 task seconds, up to 155 MB in a task) for 5 rows.
Fix: each file's first line is read by itself, and that read stops there; the load is then the only scan of the shards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 764 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.14 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 310 -> 105 MB; at 6 GB of input CPU 3261 -> 2558 s, shuffle 8.79 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 50.48 -> 36.84 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 344 -> 277 MB; with hot keys, at 1 GB of input CPU 762 -> 667 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 310 -> 105 MB.

@@ -1,13 +1,17 @@
 """Reading delivered CSV shards whose headers differ.
 
 All shards are one scan.  Their lines are read by position, the first line of each file says what its positions
-mean, and a join on the file puts every value under its name.
+mean, and a join on the file puts every value under its name.  The first lines are read beforehand, each by a read that
+stops there, so that the texts are parsed only once.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from .tables import materialized
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 64
+HEADERS_AT_ONCE = 16       # files whose first lines are read at the same time
 
 
 def read_delivery(spark: SparkSession, path: str, schema: T.StructType, shard_col: str = "source_file",
@@ -27,22 +32,26 @@ def read_delivery(spark: SparkSession, path: str, schema: T.StructType, shard_co
 
     ``headers`` maps header texts to column names where they differ; a blank header is the empty text.  A column that
     a shard lacks is null in its rows, and the log names it.  Missing-value tokens and empty fields are null, and so is what
-    does not parse as the column's type.  A folder without any shard is an error.  The files are read twice.
+    does not parse as the column's type.  A folder without any shard is an error.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no delivery in {path}")
     names = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
     options = {**_READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"}          # lines are shorter than the widest possible one
-    raw = spark.read.options(**options).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(path)
-    lines = raw.select(F.array(*names).alias("_fields"), F.col(shard_col).cast("string").alias(shard_col), F.col("_metadata.file_path").alias("_file"))
 
-    # A file with multi-line texts is read by one task from its start, so its header has the lowest number.
-    first = materialized(lines.withColumn("_line", F.monotonically_increasing_id()).groupBy("_file", shard_col)
-                         .agg(F.min_by("_fields", "_line").alias("_header")).withColumnRenamed(shard_col, "_shard"), "shard_headers")
-    if first.isEmpty():
+    def lines_of(part: str) -> DataFrame:
+        raw = spark.read.options(**options, basePath=path).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(part)
+        return raw.select(F.array(*names).alias("_fields"), F.col(shard_col).cast("string").alias(shard_col), F.col("_metadata.file_path").alias("_file"))
+
+    lines = lines_of(path)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        found = [r for r in pool.map(lambda file: lines_of(_as_path(file)).first(), lines.inputFiles()) if r]       # empty files have none
+    if not found:
         raise FileNotFoundError(f"no shard in {path}")
-    if not first.where(F.col("_header")[MAX_COLUMNS].isNotNull()).isEmpty():
+    if any(r["_fields"][MAX_COLUMNS] is not None for r in found):
         raise ValueError(f"a shard in {path} has more than {MAX_COLUMNS} columns")
+    first = materialized(spark.createDataFrame(found, lines.schema).coalesce(1)
+                         .select("_file", F.col(shard_col).alias("_shard"), F.col("_fields").alias("_header")), "shard_headers")
     wanted = [f for f in schema.fields if f.name != shard_col]
     named = F.transform("_header", lambda h: F.coalesce(F.try_element_at(_as_map(headers), F.coalesce(h, F.lit(""))), h))
     places = first.select("_file", "_shard", "_header", *[F.array_position(named, f.name).alias(f"_at_{f.name}") for f in wanted])
@@ -58,3 +67,8 @@ def read_delivery(spark: SparkSession, path: str, schema: T.StructType, shard_co
 def _as_map(headers: Mapping[str, str] | None):
     pairs = [F.lit(x) for pair in (headers or {"": ""}).items() for x in pair]
     return F.create_map(*pairs)
+
+
+def _as_path(file: str) -> str:
+    """The path of one file from its address: without escapes, and with characters that would make it a pattern marked as plain."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(file))
