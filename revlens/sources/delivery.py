Delivered shards: take first lines from the file system, without a query for each

Symptom: load_delivered_export planned one small query per shard to learn its header, which is slow for a delivery in many files.
Evidence: over 1,000 shards of 400 lines the headers took 71.9 s; the scan of all lines that came before had taken 16.8 s, and 6.2 s when repeated.
Fix: first lines are read straight from the file system, several files at a time, and parsed together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 764 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.14 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 310 -> 105 MB; at 6 GB of input CPU 3261 -> 2558 s, shuffle 8.79 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 50.48 -> 36.84 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 344 -> 277 MB; with hot keys, at 1 GB of input CPU 762 -> 667 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 310 -> 105 MB.

@@ -1,8 +1,8 @@
 """Reading delivered CSV shards whose headers differ.
 
 All shards are one scan.  Their lines are read by position, the first line of each file says what its positions
-mean, and a join on the file puts every value under its name.  The first lines are read beforehand, each by a read that
-stops there, so that the texts are parsed only once.
+mean, and a join on the file puts every value under its name.  The first lines are read beforehand from the file
+system, so that the texts are parsed only once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import logging
 import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 64
 HEADERS_AT_ONCE = 16       # files whose first lines are read at the same time
+HEADER_LINES = 1_000       # lines that a header with line breaks in its names may take
+_QUOTED = re.compile(r'(^|,)"(?:[^"]|"")*"(?=,|$)')          # a quoted field from its start to its end
 
 
 def read_delivery(spark: SparkSession, path: str, schema: T.StructType, shard_col: str = "source_file",
@@ -37,21 +40,22 @@ def read_delivery(spark: SparkSession, path: str, schema: T.StructType, shard_co
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no delivery in {path}")
     names = [f"_c{i}" for i in range(MAX_COLUMNS + 1)]
+    texts = ", ".join(f"{n} string" for n in names)
     options = {**_READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"}          # lines are shorter than the widest possible one
+    raw = spark.read.options(**options).schema(texts).csv(path)
+    lines = raw.select(F.array(*names).alias("_fields"), F.col(shard_col).cast("string").alias(shard_col), F.input_file_name().alias("_file"))
 
-    def lines_of(part: str) -> DataFrame:
-        raw = spark.read.options(**options, basePath=path).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(part)
-        return raw.select(F.array(*names).alias("_fields"), F.col(shard_col).cast("string").alias(shard_col), F.col("_metadata.file_path").alias("_file"))
-
-    lines = lines_of(path)
+    files = raw.inputFiles()
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        found = [r for r in pool.map(lambda file: lines_of(_as_path(file)).first(), lines.inputFiles()) if r]       # empty files have none
+        first_lines = list(pool.map(partial(_first_line, spark), files))
+    found = [(file, _shard_name(file, shard_col), text) for file, text in zip(files, first_lines) if text]          # empty files have none
     if not found:
         raise FileNotFoundError(f"no shard in {path}")
-    if any(r["_fields"][MAX_COLUMNS] is not None for r in found):
+    first = materialized(spark.createDataFrame(found, "_file string, _shard string, _text string").coalesce(1)
+                         .select("_file", "_shard", F.from_csv("_text", texts, options).alias("_h"))
+                         .select("_file", "_shard", F.array(*[F.col("_h")[n] for n in names]).alias("_header")), "shard_headers")
+    if not first.where(F.col("_header")[MAX_COLUMNS].isNotNull()).isEmpty():
         raise ValueError(f"a shard in {path} has more than {MAX_COLUMNS} columns")
-    first = materialized(spark.createDataFrame(found, lines.schema).coalesce(1)
-                         .select("_file", F.col(shard_col).alias("_shard"), F.col("_fields").alias("_header")), "shard_headers")
     wanted = [f for f in schema.fields if f.name != shard_col]
     named = F.transform("_header", lambda h: F.coalesce(F.try_element_at(_as_map(headers), F.coalesce(h, F.lit(""))), h))
     places = first.select("_file", "_shard", "_header", *[F.array_position(named, f.name).alias(f"_at_{f.name}") for f in wanted])
@@ -69,6 +73,26 @@ def _as_map(headers: Mapping[str, str] | None):
     return F.create_map(*pairs)
 
 
-def _as_path(file: str) -> str:
-    """The path of one file from its address: without escapes, and with characters that would make it a pattern marked as plain."""
-    return re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(file))
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The text of a CSV file's first record, from whatever file system its address names; blank lines before it are passed over."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream(spark.sparkContext._jsc.hadoopConfiguration(), path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = ""
+        for _ in range(HEADER_LINES):
+            line = reader.readLine()
+            if line is None:
+                break
+            text = f"{text}\n{line}" if text else line.removeprefix("\ufeff")
+            if text and not re.search('(^|,)"', _QUOTED.sub(r"\1", text)):          # a quoted name may go on in the next line
+                break
+        return text
+    finally:
+        stream.close()
+
+
+def _shard_name(file: str, shard_col: str) -> str:
+    """The shard that a file's address names; folder names have escapes of their own."""
+    return unquote(unquote(re.search(f"/{re.escape(shard_col)}=([^/]*)", file)[1]))

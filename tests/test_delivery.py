@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -34,7 +35,7 @@ def test_headers_are_found_without_a_scan_of_the_shards(spark, tmp_path, put, mo
     put("a", "one.csv", '"rating","review_text"\n"5","good"\n')
     put("b", "two.csv", '"review_text","rating"\n"bad","1"\n')
     assert loaded(spark, tmp_path) == [("a", None, 5, "good"), ("b", None, 1, "bad")]
-    assert len(stored) == 1 and "csv" not in stored[0]
+    assert len(stored) == 1 and "Scan csv" not in stored[0]
 
 
 def test_odd_names_headers_and_empty_files(spark, tmp_path, put):
@@ -44,8 +45,22 @@ def test_odd_names_headers_and_empty_files(spark, tmp_path, put):
     put("c", "no columns.csv", '"other"\n"1"\n')
     put("c", "header only.csv", '"rating"\n')
     put("c", "empty.csv", "")
+    put("d", "marked.csv", '\ufeffrating,review_text,5" size\r\n2,fine,x\r\n')
     assert loaded(spark, tmp_path) == [("a", 7, 3, "hi"), ("a", None, 4, None), ("a", None, 4, None), ("a", None, 5, "one\ntwo"),
-                                       ("b ", None, None, 'x, "y"'), ("c", None, None, None)]
+                                       ("b ", None, None, 'x, "y"'), ("c", None, None, None), ("d", None, 2, "fine")]
+
+
+def test_the_log_names_shards_and_what_they_lack(spark, tmp_path, put, caplog):
+    put("b%20c", "one.csv", '"","review_text"\n')
+    with caplog.at_level("INFO", logger="revlens"):
+        assert loaded(spark, tmp_path) == []
+    assert "shard b c lacks rating" in caplog.messages
+
+
+def test_compressed_shards(spark, tmp_path, put):
+    put("a", "note.csv", '"rating"\n"1"\n')
+    (tmp_path / "in" / "source_file=a" / "two.csv.gz").write_bytes(gzip.compress(b'"review_text","rating"\n"good","5"\n'))
+    assert loaded(spark, tmp_path) == [("a", None, 1, None), ("a", None, 5, "good")]
 
 
 def test_only_empty_shards_are_an_error(spark, tmp_path, put):
